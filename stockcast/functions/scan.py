@@ -13,15 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcast.session import shared_dir
+
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Freeze ``df`` so partition ids stay fixed across the branches that read it."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        shared = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if shared is None:
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for running sums")
-        sc.setCheckpointDir(shared)
+    """Freeze ``df`` in the shared checkpoint folder so partition ids stay fixed across branches."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -31,13 +31,28 @@ _COPY_CHUNK = 100_000
 
 
 def parse_raw(raw: DataFrame, date_col: str | None = "date", sales_col: str | None = "sales") -> DataFrame:
-    """Add ``_sales_num``, ``_date`` and ``_date_state`` beside the raw columns."""
+    """Add ``_sales_num``, ``_date`` and ``_date_state`` beside the raw columns.
+
+    Text sales are parsed; numeric sales only lose NaN and infinities.  Text
+    dates must be ISO calendar days; a timestamp becomes its (session time
+    zone) calendar day and is never invalid.
+    """
+    types = dict(raw.dtypes)
     extra = []
     if sales_col is not None:
-        extra.append(parse_number(F.col(sales_col)).alias("_sales_num"))
+        if types[sales_col] == "string":
+            extra.append(parse_number(F.col(sales_col)).alias("_sales_num"))
+        else:
+            v = F.col(sales_col).cast("double")
+            extra.append(F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).alias("_sales_num"))
     if date_col is not None:
-        extra.append(parse_iso_date(F.col(date_col)).alias("_date"))
-        extra.append(date_state(F.col(date_col)).alias("_date_state"))
+        if types[date_col] == "string":
+            extra.append(parse_iso_date(F.col(date_col)).alias("_date"))
+            extra.append(date_state(F.col(date_col)).alias("_date_state"))
+        else:
+            d = F.to_date(F.col(date_col))
+            extra.append(d.alias("_date"))
+            extra.append(F.when(d.isNull(), F.lit("missing")).otherwise(F.lit("valid")).alias("_date_state"))
     return raw.select("*", *extra)
 
 

@@ -81,7 +81,7 @@ def quality_counts(raw: DataFrame, date_col: str = "date", sales_col: str = "sal
     for c in raw.columns:
         if c == sales_col:
             term = F.col("_sales_num").isNull()
-        elif c == date_col:
+        elif c == date_col and dict(raw.dtypes)[c] == "string":
             term = F.col(c).isNull() | (F.trim(F.col(c)) == "")
         else:
             term = F.col(c).isNull()
