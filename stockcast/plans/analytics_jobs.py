@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators import inventory as iv
+from stockcast.operators.recommendations import recommendations as rec
 from stockcast.operators import rankings as rk
 from stockcast.operators import scenarios as sc
 from stockcast.operators import signals as sg
@@ -83,3 +84,10 @@ def policy_stockout_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def overstock_declining(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features(spark, data_dir)
     return rk.overstock_declining(iv.days_of_cover_plan(iv.demand_stats(feats), 25), sg.demand_profiles(feats))
+
+
+def recommendations(spark: SparkSession, data_dir: str, dataset_id: int = 1, limit: int = 20) -> DataFrame:
+    feats = features(spark, data_dir)
+    plan = iv.days_of_cover_plan(iv.demand_stats(feats), 10)
+    anomalies = rk.top_anomalies(sg.sales_anomalies(feats), 10)
+    return rec(plan, anomalies, read_table(spark, data_dir, "model_runs"), dataset_id, limit)

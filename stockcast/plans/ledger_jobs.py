@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators import ledger as lg
 from stockcast.plans.common import stats
+from stockcast.session import new_store_root
 from stockcast.sources.tables import read_table
+from stockcast.streaming.ledger_stream import start_stock_ledger_stream, write_current_stock
 
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +20,12 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     s = stats(spark, data_dir)
     return lg.current_stock(s, lg.stock_ledger(read_table(spark, data_dir, "sale_events"), s))
+
+
+def stock_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sale events through the incremental ledger and return the current stock table."""
+    root = new_store_root(spark, "ledger")
+    query = start_stock_ledger_stream(spark, os.path.join(data_dir, "sale_events.parquet*"), stats(spark, data_dir), root)
+    query.awaitTermination()
+    write_current_stock(spark, root, os.path.join(root, "current_stock"))
+    return spark.read.parquet(os.path.join(root, "current_stock"))
