@@ -13,12 +13,14 @@ from stockcast.plans import (
     ingest_jobs,
     inventory_jobs,
     ledger_jobs,
+    model_jobs,
     run_jobs,
     store_jobs,
 )
 
 _MODULES = [
     ingest_jobs, store_jobs, feature_jobs, forecast_jobs, inventory_jobs, analytics_jobs, run_jobs, ledger_jobs,
+    model_jobs,
 ]
 _HELPERS = {"ingest_sales", "ingest_pos", "saved_features", "plan_and_record"}
 
