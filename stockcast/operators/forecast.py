@@ -114,3 +114,26 @@ def baseline_backtest(forecasts: DataFrame) -> DataFrame:
     m = error_metrics(forecasts, ["method"])
     return m.select("method", "n", "mae", "rmse", "mape", "smape", "wape", "bias")
 
+
+
+def future_forecasts(history: DataFrame, horizon: int = 14, min_rows: int = 10, season: int = 7,
+                     window: int = 28, alpha: float = 0.3) -> DataFrame:
+    """The four simple methods fitted on each series' whole history, for the ``horizon`` days after it.
+
+    Step i is dated i days after the series' last row.  One row per series,
+    method and step.
+    """
+    fits = _series_fits(history, season, window, alpha).where(F.col("_n_train") >= min_rows)
+    last = history.groupBy(*K).agg(F.max("date").alias("_last"))
+    steps = fits.join(last, K).select("*", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("step"))
+    seasonal = F.element_at(F.col("_season"), (F.lit(season) - F.pmod(F.col("step") - 1, F.lit(season))).cast("int"))
+    methods = F.array(
+        F.struct(F.lit("naive").alias("method"), F.col("_naive").alias("forecast")),
+        F.struct(F.lit("seasonal_naive").alias("method"), seasonal.alias("forecast")),
+        F.struct(F.lit("moving_average").alias("method"), F.col("_ma").alias("forecast")),
+        F.struct(F.lit("exponential_smoothing").alias("method"), F.col("_es").alias("forecast")),
+    )
+    return steps.select(*K, "step", F.date_add(F.col("_last"), F.col("step")).alias("date"),
+                        F.explode(methods).alias("_m")).select(
+        *K, F.col("_m.method").alias("method"), F.col("step").cast("int"), "date", F.col("_m.forecast").alias("forecast")
+    )

@@ -24,3 +24,28 @@ def series_forecast_accuracy(spark: SparkSession, data_dir: str, horizon: int =
 
 def baseline_backtest(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
     return fc.baseline_backtest(baseline_forecasts(spark, data_dir, horizon))
+
+
+def _future(spark: SparkSession, data_dir: str, method: str, horizon: int = 14) -> DataFrame:
+    out = fc.future_forecasts(features(spark, data_dir), horizon)
+    return out.where(out.method == method).drop("method")
+
+
+def naive_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Each series' last value, for the next ``horizon`` days."""
+    return _future(spark, data_dir, "naive", horizon)
+
+
+def seasonal_naive_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Each series' last seven values repeated in order, for the next ``horizon`` days."""
+    return _future(spark, data_dir, "seasonal_naive", horizon)
+
+
+def moving_average_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """The mean of each series' last 28 values, for the next ``horizon`` days."""
+    return _future(spark, data_dir, "moving_average", horizon)
+
+
+def exp_smoothing_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Each series' exponentially smoothed level (alpha 0.3), for the next ``horizon`` days."""
+    return _future(spark, data_dir, "exponential_smoothing", horizon)
