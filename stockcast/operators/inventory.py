@@ -27,26 +27,28 @@ def demand_stats(features: DataFrame, recent_rows: int = 90, annual_rows: int =
                  min_annual_rows: int = 30) -> DataFrame:
     """Mean and sample std of the last 90 rows, annual demand from the last 365 rows.
 
-    With fewer than ``min_annual_rows`` rows, annual demand is 365 times the mean.
+    With fewer than ``min_annual_rows`` rows, annual demand is 365 times the
+    mean.  One window numbers each series' rows newest first and the
+    aggregate reuses the window's partitioning, so this costs a single shuffle.
     """
-    rd = F.row_number().over(series_window_desc())
-    ranked = features.select(*K, "sales", rd.alias("_rd"))
-    counts = features.groupBy(*K).agg(F.count(F.lit(1)).alias("history_rows"))
-    recent = F.when(F.col("_rd") <= recent_rows, F.col("sales"))
-    stats = ranked.where(F.col("_rd") <= max(recent_rows, annual_rows)).groupBy(*K).agg(
+    rd = F.col("_rd")
+    y = F.col("sales")
+    ranked = features.select(*K, "sales", F.row_number().over(series_window_desc()).alias("_rd"))
+    recent = F.when(rd <= recent_rows, y)
+    stats = ranked.groupBy(*K).agg(
         F.avg(recent).alias("avg_daily_demand"),
         F.stddev_samp(recent).alias("demand_std"),
-        F.sum(F.col("sales")).alias("_sum_annual"),
+        F.sum(F.when(rd <= annual_rows, y)).alias("_sum_annual"),
+        F.max(rd).cast("long").alias("history_rows"),
     )
-    joined = stats.join(counts, K)
-    return joined.select(
+    return stats.select(
         *K,
         "avg_daily_demand",
         "demand_std",
         F.when(F.col("history_rows") >= min_annual_rows, F.col("_sum_annual"))
         .otherwise(365.0 * F.col("avg_daily_demand"))
         .alias("annual_demand"),
-        F.col("history_rows").cast("long"),
+        "history_rows",
     )
 
 

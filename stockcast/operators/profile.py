@@ -98,9 +98,8 @@ def quality_counts(raw: DataFrame, date_col: str = "date", sales_col: str = "sal
     return basic.crossJoin(dups).crossJoin(outl)
 
 
-def quality_score(raw: DataFrame, date_col: str = "date", sales_col: str = "sales") -> DataFrame:
-    """Score out of 100 less five weighted shares of problem rows, each to 2 dp."""
-    counts = quality_counts(raw, date_col, sales_col)
+def quality_from_counts(counts: DataFrame) -> DataFrame:
+    """Score out of 100 less five weighted shares of problem rows, each to 2 dp, from a counts row."""
     n = F.col("n")
     deductions = []
     for name, weight in QUALITY_WEIGHTS:
@@ -115,3 +114,70 @@ def quality_score(raw: DataFrame, date_col: str = "date", sales_col: str = "sale
         .alias("score"),
         *[F.col(name) for name, _ in QUALITY_WEIGHTS],
     )
+
+
+def quality_score(raw: DataFrame, date_col: str = "date", sales_col: str = "sales") -> DataFrame:
+    """Score out of 100 less five weighted shares of problem rows, each to 2 dp."""
+    return quality_from_counts(quality_counts(raw, date_col, sales_col))
+
+
+def profile_from_groups(groups: DataFrame, raw_columns: list[str], date_col: str = "date",
+                        sales_col: str = "sales", store_col: str = "store_id", item_col: str = "item_id") -> DataFrame:
+    """Every upload profile in one pass over the distinct rows and their copy counts.
+
+    ``groups`` holds one row per distinct raw row with ``_copies`` (as made by
+    the cleaning step), so profiles of the raw upload are copy-weighted sums;
+    the raw table is not read again.  Quartiles use the copy count as the
+    frequency of each value.  Returns one row with ``n``, the five quality
+    counts, the valid date range, distinct keys and ``_null_<i>`` per column.
+    """
+    w = F.col("_copies")
+    s = F.col("_sales_num")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("long")
+
+    dtypes = dict(groups.dtypes)
+    missing = None
+    nulls = []
+    for i, c in enumerate(raw_columns):
+        nulls.append(weighted(F.col(c).isNull()).alias(f"_null_{i}"))
+        if c == sales_col:
+            term = s.isNull()
+        elif c == date_col and dtypes[c] == "string":
+            term = F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        else:
+            term = F.col(c).isNull()
+        missing = weighted(term) if missing is None else missing + weighted(term)
+    quart = groups.where(s.isNotNull()).agg(
+        F.percentile(s, F.array(F.lit(0.25), F.lit(0.75)), w).alias("_q")
+    ).select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    base = groups.crossJoin(F.broadcast(quart)).agg(
+        F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("n"),
+        missing.cast("long").alias("missing_values"),
+        F.coalesce(F.sum("_extra"), F.lit(0)).cast("long").alias("duplicate_rows"),
+        weighted(F.col("_date_state") == "invalid").alias("invalid_dates"),
+        weighted(s < 0).alias("negative_sales"),
+        weighted(
+            (F.col("q3") != F.col("q1"))
+            & ((s < F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) | (s > F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
+        ).alias("outliers"),
+        F.min("_date").alias("date_start"),
+        F.max("_date").alias("date_end"),
+        F.count_distinct(F.col(store_col)).cast("long").alias("n_stores"),
+        F.count_distinct(F.col(item_col)).cast("long").alias("n_items"),
+        *nulls,
+    )
+    return base
+
+
+def column_profile_from_groups(profile: DataFrame, raw: DataFrame) -> DataFrame:
+    """The per-column profile rows out of a ``profile_from_groups`` row."""
+    fields = raw.schema.fields
+    entries = ", ".join(
+        f"'{f.name.replace(chr(39), chr(39) * 2)}', '{f.dataType.simpleString()}', `_null_{i}`"
+        for i, f in enumerate(fields)
+    )
+    return profile.selectExpr(
+        f"stack({len(fields)}, {entries}) as (column_name, data_type, null_count)", "n as total_rows"
+    ).select("column_name", "data_type", F.col("null_count").cast("long"), F.col("total_rows").cast("long"))

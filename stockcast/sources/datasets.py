@@ -108,16 +108,18 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, dataset_id: int, sour
     version = uuid.uuid4().hex
     created = F.current_timestamp()
 
-    # Profile of the upload as read.
-    _write_partition(pr.column_profile(bound), _path(root, "profile"), dataset_id, version)
-    quality = pr.quality_score(bound)
-    dates = pr.date_profile(bound)
-    keys = pr.key_cardinality(bound)
-    raw_rows = bound.agg(F.count(F.lit(1)).cast("long").alias("raw_rows"))
-
-    # Tag every distinct row once and cut the lineage by writing it out.
+    # Read the upload once: tag every distinct row with its copy count and
+    # issue, and cut the lineage by writing the tagged rows out.  Profiles,
+    # cleaned rows, quarantine and log all derive from this table.
     _write_partition(cl.tag_issues(bound), _path(root, "staging"), dataset_id, version)
     tagged = _read_partition(spark, _path(root, "staging"), dataset_id, version).drop("dataset_id", "version")
+
+    profile_path = _path(root, "_profile_row", f"version={version}")
+    pr.profile_from_groups(tagged, bound.columns).write.parquet(profile_path)
+    profile = spark.read.parquet(profile_path)
+    _write_partition(pr.column_profile_from_groups(profile, bound), _path(root, "profile"), dataset_id, version)
+    quality = pr.quality_from_counts(profile)
+
     cleaned = cl.clean_sales(tagged, bound.columns)
     n = cluster_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cleaned = cleaned.repartition(n, "store_id", "item_id").sortWithinPartitions("store_id", "item_id", "date")
@@ -129,10 +131,9 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, dataset_id: int, sour
     role_map = F.create_map(*[x for role, col in roles.items() for x in (F.lit(role), F.lit(col))])
     flagged_total = sum((F.col(c) for c in cl.ISSUE_ORDER), F.lit(0))
     manifest = (
-        raw_rows.crossJoin(counts.select(F.col("cleaned_rows"), flagged_total.cast("long").alias("flagged_rows")))
+        profile.select(F.col("n").alias("raw_rows"), "date_start", "date_end", "n_stores", "n_items")
+        .crossJoin(counts.select(F.col("cleaned_rows"), flagged_total.cast("long").alias("flagged_rows")))
         .crossJoin(quality.select(F.col("score").alias("quality_score")))
-        .crossJoin(dates.select("date_start", "date_end"))
-        .crossJoin(keys.select(F.col("unique_stores").alias("n_stores"), F.col("unique_products").alias("n_items")))
         .select(
             F.lit(int(dataset_id)).cast("long").alias("dataset_id"),
             F.lit(version).alias("version"),

@@ -62,3 +62,17 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a[1] == b[1] and a[0] == pytest.approx(b[0])
+
+
+def test_one_pass_profile_equals_direct_profiles(spark, odd_dir):
+    from stockcast.operators import profile as pr
+
+    raw = raw_sales(spark, odd_dir)
+    row = pr.profile_from_groups(cl.tag_issues(raw), raw.columns)
+    direct = pr.quality_counts(raw).first()
+    got = row.first()
+    for name in ["n", "missing_values", "duplicate_rows", "invalid_dates", "negative_sales", "outliers"]:
+        assert got[name] == direct[name], name
+    assert pr.quality_from_counts(row).first() == pr.quality_score(raw).first()
+    by_col = {r.column_name: r.null_count for r in pr.column_profile_from_groups(row, raw).collect()}
+    assert by_col == {r.column_name: r.null_count for r in pr.column_profile(raw).collect()}
