@@ -13,7 +13,11 @@ _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def parse_number(text: Column) -> Column:
     """Trimmed text read as a number; tokens, blanks, NaN and infinities become NULL."""
-    value = F.trim(text).try_cast("double")
+    return finite(F.trim(text).try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """``value`` unless it is NaN or infinite."""
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
@@ -33,9 +37,17 @@ def gated(value: Column, count: Column, minimum: int) -> Column:
 
 
 def parse_iso_date(text: Column) -> Column:
-    """A real calendar day written yyyy-MM-dd (after trimming), else NULL."""
+    """A real calendar day written yyyy-MM-dd (after trimming), else NULL.
+
+    The pattern check admits only the ISO shape, so the fast date cast (which
+    rejects days that do not exist) decides the rest.
+    """
     t = F.trim(text)
-    return F.when(t.rlike(_ISO_DAY), F.try_to_date(t, "yyyy-MM-dd"))
+    return iso_date_of_trimmed(t)
+
+
+def iso_date_of_trimmed(t: Column) -> Column:
+    return F.when(t.rlike(_ISO_DAY), t.try_cast("date"))
 
 
 def date_state(text: Column) -> Column:

@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.numeric import date_state, parse_iso_date, parse_number
+from stockcast.functions.numeric import finite, iso_date_of_trimmed
+from stockcast.session import shared_dir
 
 ISSUE_ORDER = ["duplicate_row", "invalid_date", "missing_sales", "negative_sales", "outlier_sales"]
 
@@ -35,25 +36,33 @@ def parse_raw(raw: DataFrame, date_col: str | None = "date", sales_col: str | No
 
     Text sales are parsed; numeric sales only lose NaN and infinities.  Text
     dates must be ISO calendar days; a timestamp becomes its (session time
-    zone) calendar day and is never invalid.
+    zone) calendar day and is never invalid.  Each cast runs once per row: the
+    intermediate values are projected first and reused.
     """
     types = dict(raw.dtypes)
-    extra = []
+    first, second, drop = [], [], []
     if sales_col is not None:
         if types[sales_col] == "string":
-            extra.append(parse_number(F.col(sales_col)).alias("_sales_num"))
+            first.append(F.trim(F.col(sales_col)).try_cast("double").alias("_v"))
         else:
-            v = F.col(sales_col).cast("double")
-            extra.append(F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).alias("_sales_num"))
+            first.append(F.col(sales_col).cast("double").alias("_v"))
+        second.append(finite(F.col("_v")).alias("_sales_num"))
+        drop.append("_v")
     if date_col is not None:
         if types[date_col] == "string":
-            extra.append(parse_iso_date(F.col(date_col)).alias("_date"))
-            extra.append(date_state(F.col(date_col)).alias("_date_state"))
+            first.append(F.trim(F.col(date_col)).alias("_t"))
+            second.append(iso_date_of_trimmed(F.col("_t")).alias("_date"))
+            drop.append("_t")
         else:
-            d = F.to_date(F.col(date_col))
-            extra.append(d.alias("_date"))
-            extra.append(F.when(d.isNull(), F.lit("missing")).otherwise(F.lit("valid")).alias("_date_state"))
-    return raw.select("*", *extra)
+            second.append(F.to_date(F.col(date_col)).alias("_date"))
+    out = raw.select("*", *first).select("*", *second).drop(*drop)
+    if date_col is not None:
+        blank = F.col(date_col).isNull()
+        if types[date_col] == "string":
+            blank = blank | (F.trim(F.col(date_col)) == "")
+        state = F.when(blank, F.lit("missing")).when(F.col("_date").isNotNull(), F.lit("valid")).otherwise(F.lit("invalid"))
+        out = out.withColumn("_date_state", state)
+    return out
 
 
 def duplicate_key(raw_columns: list[str], sales_col: str = "sales") -> list[str]:
@@ -61,22 +70,23 @@ def duplicate_key(raw_columns: list[str], sales_col: str = "sales") -> list[str]
     return [c for c in raw_columns if c != sales_col] + ["_sales_num"]
 
 
-def copy_groups(parsed: DataFrame, raw_columns: list[str], sales_col: str = "sales") -> DataFrame:
+def copy_groups(raw: DataFrame, sales_col: str = "sales", date_col: str = "date") -> DataFrame:
     """One row per distinct raw row with ``_copies`` and whether it is the kept copy.
 
-    Rows whose sales differ only in spelling (``12`` and `` 12.0``) are copies;
-    the spelling that sorts first (NULL first) is the kept one.
+    Identical raw rows collapse in a map-side partial aggregation before any
+    shuffle, then each distinct row is parsed once.  Rows whose sales differ
+    only in spelling (``12`` and `` 12.0``) are copies too; the spelling that
+    sorts first (NULL first) is the kept one.
     """
+    raw_columns = raw.columns
+    distinct = raw.groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("_copies"))
+    parsed = parse_raw(distinct, date_col, sales_col)
     key = duplicate_key(raw_columns, sales_col)
-    grouped = parsed.groupBy(*raw_columns, "_sales_num", "_date", "_date_state").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
     variant = Window.partitionBy(*key).orderBy(F.col(sales_col).asc_nulls_first())
     rank = F.row_number().over(variant)
-    return grouped.select(
-        "*",
-        (rank == 1).alias("_kept"),
-    ).withColumn("_extra", F.when(F.col("_kept"), F.col("_copies") - 1).otherwise(F.col("_copies")))
+    return parsed.select("*", (rank == 1).alias("_kept")).withColumn(
+        "_extra", F.when(F.col("_kept"), F.col("_copies") - 1).otherwise(F.col("_copies"))
+    )
 
 
 def outlier_fences(values: DataFrame, value_col: str = "_sales_num", approximate: bool = False) -> DataFrame:
@@ -110,15 +120,19 @@ def is_outlier(value: Column) -> Column:
     )
 
 
-def tag_issues(raw: DataFrame, date_col: str = "date", sales_col: str = "sales") -> DataFrame:
+def tag_issues(raw: DataFrame, date_col: str = "date", sales_col: str = "sales", materialize: bool = True) -> DataFrame:
     """Distinct raw rows with their copy counts and the issue of the kept copy.
 
     Columns: the raw columns, ``_sales_num``, ``_date``, ``_date_state``,
     ``_copies``, ``_kept``, ``_extra`` (copies flagged as duplicates) and
     ``_issue`` (issue of the kept copy, NULL when clean).
     """
-    raw_columns = raw.columns
-    groups = copy_groups(parse_raw(raw, date_col, sales_col), raw_columns, sales_col)
+    groups = copy_groups(raw, sales_col, date_col)
+    if materialize:
+        # The distinct rows feed both the outlier fences and the tagging; a
+        # checkpoint in the shared folder computes them once and cuts the lineage.
+        shared_dir(raw.sparkSession)
+        groups = groups.checkpoint(eager=True)
     survivors = groups.where(
         F.col("_kept") & (F.col("_date_state") != "invalid") & F.coalesce(F.col("_sales_num") >= 0, F.lit(True))
     )

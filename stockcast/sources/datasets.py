@@ -111,7 +111,7 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, dataset_id: int, sour
     # Read the upload once: tag every distinct row with its copy count and
     # issue, and cut the lineage by writing the tagged rows out.  Profiles,
     # cleaned rows, quarantine and log all derive from this table.
-    _write_partition(cl.tag_issues(bound), _path(root, "staging"), dataset_id, version)
+    _write_partition(cl.tag_issues(bound, materialize=False), _path(root, "staging"), dataset_id, version)
     tagged = _read_partition(spark, _path(root, "staging"), dataset_id, version).drop("dataset_id", "version")
 
     profile_path = _path(root, "_profile_row", f"version={version}")
