@@ -68,11 +68,12 @@ def overstock_risk(stock: Column, mu: Column, lead: Column, ss: Column) -> Colum
 
 
 def risk_reason(risk: Column, overstock: Column, stock: Column, ss: Column, rop: Column) -> Column:
-    """Plain-text reason naming the risk and, when overstocked, the excess."""
+    """Plain-text reason naming the risk and, when overstocked, the excess (figures to 2 dp)."""
+    st, s2, r2 = F.bround(stock, 2), F.bround(ss, 2), F.bround(rop, 2)
     base = (
-        F.when(risk == "CRITICAL", F.format_string("Stock %.2f is below safety stock %.2f", stock, ss))
-        .when(risk == "HIGH", F.format_string("Stock %.2f is below the reorder point %.2f", stock, rop))
-        .when(risk == "MEDIUM", F.format_string("Stock %.2f is within 25%% above the reorder point %.2f", stock, rop))
+        F.when(risk == "CRITICAL", F.format_string("Stock %.2f is below safety stock %.2f", st, s2))
+        .when(risk == "HIGH", F.format_string("Stock %.2f is below the reorder point %.2f", st, r2))
+        .when(risk == "MEDIUM", F.format_string("Stock %.2f is within 25%% above the reorder point %.2f", st, r2))
         .otherwise(F.lit("Stock is comfortably above the reorder point"))
     )
     return F.when(overstock, F.concat(base, F.lit("; stock exceeds three times the lead-time cover"))).otherwise(base)

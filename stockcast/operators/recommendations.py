@@ -55,7 +55,7 @@ def recommendations(cover_plan: DataFrame, top_anomalies: DataFrame, runs: DataF
         F.lit("Retrain forecasting model").alias("action"), F.lit("MEDIUM").alias("priority"),
         F.lit(None).cast("long").alias("store_id"), F.lit(None).cast("long").alias("item_id"),
         null_date.alias("anomaly_date"), F.col("run_id").cast("long"),
-        F.format_string("Latest run test MAE %.2f is above %.1f", mae, F.lit(float(threshold))).alias("reason"),
+        F.format_string("Latest run test MAE %.2f is above %.1f", F.bround(mae, 2), F.lit(float(threshold))).alias("reason"),
         F.lit("Restores forecast accuracy").alias("expected_impact"),
         F.lit(0).alias("_rank"),
     )

@@ -26,11 +26,11 @@ counts AS (
     count(*) FILTER (WHERE sales_num < 0) AS negatives
   FROM parsed),
 ded AS (
-  SELECT round_even(25 * least(missing / n, 1), 2) AS missing_values,
-    round_even(20 * least((SELECT sum(copies - 1) FROM distinct_rows) / n, 1), 2) AS duplicate_rows,
-    round_even(20 * least(invalid / n, 1), 2) AS invalid_dates,
-    round_even(20 * least(negatives / n, 1), 2) AS negative_sales,
-    round_even(15 * least((SELECT count(*) FROM v, qq WHERE q3 <> q1 AND (x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))) / n, 1), 2) AS outliers
+  SELECT CAST(round_even(CAST(CAST(CAST(25 * least(missing / n, 1) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS missing_values,
+    CAST(round_even(CAST(CAST(CAST(20 * least((SELECT sum(copies - 1) FROM distinct_rows) / n, 1) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS duplicate_rows,
+    CAST(round_even(CAST(CAST(CAST(20 * least(invalid / n, 1) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS invalid_dates,
+    CAST(round_even(CAST(CAST(CAST(20 * least(negatives / n, 1) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS negative_sales,
+    CAST(round_even(CAST(CAST(CAST(15 * least((SELECT count(*) FROM v, qq WHERE q3 <> q1 AND (x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))) / n, 1) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS outliers
   FROM counts)
-SELECT CAST(greatest(0, round_even(100 - (missing_values + duplicate_rows + invalid_dates + negative_sales + outliers), 0)) AS INTEGER) AS score,
+SELECT CAST(greatest(0, CAST(round_even(CAST(CAST(CAST(100 - (missing_values + duplicate_rows + invalid_dates + negative_sales + outliers) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,18)), 0) AS DOUBLE)) AS INTEGER) AS score,
   missing_values, duplicate_rows, invalid_dates, negative_sales, outliers FROM ded

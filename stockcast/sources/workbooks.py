@@ -155,6 +155,9 @@ def read_sales_workbooks(spark: SparkSession, folder: str, columns: list[str] =
                 yield pd.DataFrame(out, columns=[*wanted, "source_file"], dtype=object)
 
     schema = ", ".join(f"`{c}` string" for c in [*wanted, "source_file"])
-    return files.select("path", "content").mapInPandas(parse, schema).select(
+    # Parsing costs far more than reading a file's bytes, so spread the files
+    # over every core rather than packing many small files into one task.
+    spread = files.select("path", "content").repartition(2 * spark.sparkContext.defaultParallelism)
+    return spread.mapInPandas(parse, schema).select(
         *[F.col(f"`{c}`") for c in wanted], "source_file"
     )
