@@ -43,7 +43,7 @@ def ledger_quarantine(events: DataFrame, stats: DataFrame) -> DataFrame:
     return j.withColumn("issue", reason).where(F.col("issue").isNotNull()).drop("_known")
 
 
-def running_stock(events: DataFrame, opening: str, order: list[str], chunk_unit: str = "day",
+def running_stock(events: DataFrame, opening: str, order: list[str], chunk_unit: str = "hour",
                   chunk_col: str = "ts") -> DataFrame:
     """Add ``_stock``: stock after each event, by the closed form over a chunked prefix scan."""
     q = F.col("quantity")
@@ -70,7 +70,7 @@ def ledger_risk_columns(df: DataFrame, stock: str) -> DataFrame:
     return add_quantities(with_pol, apply_min_and_cap=False)
 
 
-def stock_ledger(events: DataFrame, stats: DataFrame, chunk_unit: str = "day") -> DataFrame:
+def stock_ledger(events: DataFrame, stats: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     """One row per applied event with the stock after it and the plan at that stock."""
     ev = unique_events(events).where(F.col("quantity").isNotNull())
     s = stats.select(*K, "avg_daily_demand", "demand_std", "annual_demand")

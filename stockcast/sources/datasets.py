@@ -122,7 +122,11 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, dataset_id: int, sour
 
     cleaned = cl.clean_sales(tagged, bound.columns)
     n = cluster_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cleaned = cleaned.repartition(n, "store_id", "item_id").sortWithinPartitions("store_id", "item_id", "date")
+    # Range partitioning on the full clustering key splits a series (or a
+    # NULL key) holding many rows over several files instead of one task.
+    cleaned = cleaned.repartitionByRange(n, "store_id", "item_id", "date").sortWithinPartitions(
+        "store_id", "item_id", "date"
+    )
     _write_partition(cleaned, _path(root, "cleaned"), dataset_id, version)
     _write_partition(cl.flagged_rows(tagged, bound.columns), _path(root, "flagged"), dataset_id, version)
     counts = cl.issue_counts(tagged)
