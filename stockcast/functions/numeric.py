@@ -48,13 +48,3 @@ def parse_iso_date(text: Column) -> Column:
 
 def iso_date_of_trimmed(t: Column) -> Column:
     return F.when(t.rlike(_ISO_DAY), t.try_cast("date"))
-
-
-def date_state(text: Column) -> Column:
-    """'missing' for NULL or blank text, 'valid' for an ISO calendar day, else 'invalid'."""
-    t = F.trim(text)
-    return (
-        F.when(text.isNull() | (t == ""), F.lit("missing"))
-        .when(parse_iso_date(text).isNotNull(), F.lit("valid"))
-        .otherwise(F.lit("invalid"))
-    )
