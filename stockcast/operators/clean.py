@@ -120,12 +120,15 @@ def is_outlier(value: Column) -> Column:
     )
 
 
-def tag_issues(raw: DataFrame, date_col: str = "date", sales_col: str = "sales", materialize: bool = True) -> DataFrame:
+def tag_issues(raw: DataFrame, date_col: str = "date", sales_col: str = "sales", materialize: bool = True,
+               approximate_fences: bool = False) -> DataFrame:
     """Distinct raw rows with their copy counts and the issue of the kept copy.
 
     Columns: the raw columns, ``_sales_num``, ``_date``, ``_date_state``,
     ``_copies``, ``_kept``, ``_extra`` (copies flagged as duplicates) and
-    ``_issue`` (issue of the kept copy, NULL when clean).
+    ``_issue`` (issue of the kept copy, NULL when clean).  With
+    ``approximate_fences`` the outlier quartiles come from a fixed-size
+    quantile sketch instead of the exact value counts.
     """
     groups = copy_groups(raw, sales_col, date_col)
     if materialize:
@@ -136,7 +139,7 @@ def tag_issues(raw: DataFrame, date_col: str = "date", sales_col: str = "sales",
     survivors = groups.where(
         F.col("_kept") & (F.col("_date_state") != "invalid") & F.coalesce(F.col("_sales_num") >= 0, F.lit(True))
     )
-    fences = outlier_fences(survivors)
+    fences = outlier_fences(survivors, approximate=approximate_fences)
     s = F.col("_sales_num")
     issue = (
         F.when(~F.col("_kept"), F.lit(None).cast("string"))
