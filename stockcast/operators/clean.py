@@ -120,6 +120,30 @@ def is_outlier(value: Column) -> Column:
     )
 
 
+def tag_groups(groups: DataFrame) -> DataFrame:
+    """Add ``_issue``, the issue of each kept copy (NULL when clean), to ``copy_groups`` rows.
+
+    The outlier fences come from the survivors of steps 2-4 and reach every
+    row as a one-row broadcast.
+    """
+    survivors = groups.where(
+        F.col("_kept") & (F.col("_date_state") != "invalid") & F.coalesce(F.col("_sales_num") >= 0, F.lit(True))
+    )
+    return _with_issue(groups, outlier_fences(survivors))
+
+
+def _with_issue(groups: DataFrame, fences: DataFrame) -> DataFrame:
+    s = F.col("_sales_num")
+    issue = (
+        F.when(~F.col("_kept"), F.lit(None).cast("string"))
+        .when(F.col("_date_state") == "invalid", F.lit("invalid_date"))
+        .when(s.isNull(), F.lit("missing_sales"))
+        .when(s < 0, F.lit("negative_sales"))
+        .when(is_outlier(s), F.lit("outlier_sales"))
+    )
+    return groups.crossJoin(F.broadcast(fences)).select(*groups.columns, issue.alias("_issue"))
+
+
 def tag_issues(raw: DataFrame, date_col: str = "date", sales_col: str = "sales", materialize: bool = True,
                approximate_fences: bool = False) -> DataFrame:
     """Distinct raw rows with their copy counts and the issue of the kept copy.
@@ -139,16 +163,7 @@ def tag_issues(raw: DataFrame, date_col: str = "date", sales_col: str = "sales",
     survivors = groups.where(
         F.col("_kept") & (F.col("_date_state") != "invalid") & F.coalesce(F.col("_sales_num") >= 0, F.lit(True))
     )
-    fences = outlier_fences(survivors, approximate=approximate_fences)
-    s = F.col("_sales_num")
-    issue = (
-        F.when(~F.col("_kept"), F.lit(None).cast("string"))
-        .when(F.col("_date_state") == "invalid", F.lit("invalid_date"))
-        .when(s.isNull(), F.lit("missing_sales"))
-        .when(s < 0, F.lit("negative_sales"))
-        .when(is_outlier(s), F.lit("outlier_sales"))
-    )
-    return groups.crossJoin(F.broadcast(fences)).select(*groups.columns, issue.alias("_issue"))
+    return _with_issue(groups, outlier_fences(survivors, approximate=approximate_fences))
 
 
 def clean_sales(tagged: DataFrame, raw_columns: list[str], date_col: str = "date", sales_col: str = "sales") -> DataFrame:

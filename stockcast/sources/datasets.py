@@ -108,11 +108,12 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, dataset_id: int, sour
     version = uuid.uuid4().hex
     created = F.current_timestamp()
 
-    # Read the upload once: tag every distinct row with its copy count and
-    # issue, and cut the lineage by writing the tagged rows out.  Profiles,
+    # Read the upload once: collapse copies into distinct rows with their copy
+    # counts and cut the lineage by writing them out.  Issues, profiles,
     # cleaned rows, quarantine and log all derive from this table.
-    _write_partition(cl.tag_issues(bound, materialize=False), _path(root, "staging"), dataset_id, version)
-    tagged = _read_partition(spark, _path(root, "staging"), dataset_id, version).drop("dataset_id", "version")
+    _write_partition(cl.copy_groups(bound), _path(root, "staging"), dataset_id, version)
+    staged = _read_partition(spark, _path(root, "staging"), dataset_id, version).drop("dataset_id", "version")
+    tagged = cl.tag_groups(staged)
 
     profile_path = _path(root, "_profile_row", f"version={version}")
     pr.profile_from_groups(tagged, bound.columns).write.parquet(profile_path)
