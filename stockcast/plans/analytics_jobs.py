@@ -9,7 +9,7 @@ from stockcast.operators.recommendations import recommendations as rec
 from stockcast.operators import rankings as rk
 from stockcast.operators import scenarios as sc
 from stockcast.operators import signals as sg
-from stockcast.plans.common import features, policy, stats
+from stockcast.plans.common import features, policy, reused, stats
 from stockcast.sources.tables import read_table
 
 
@@ -17,8 +17,12 @@ def series_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.series_value_stats(features(spark, data_dir))
 
 
+def _value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reused(sg.series_value_stats(features(spark, data_dir)))
+
+
 def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.abc_classes(sg.series_value_stats(features(spark, data_dir))).select(
+    return sg.abc_classes(_value_stats(spark, data_dir)).select(
         "store_id", "item_id", "annual_value", "contribution_pct", "cumulative_pct", "abc_class"
     )
 
@@ -28,7 +32,7 @@ def xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abc_xyz_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.abc_xyz_segments(sg.series_value_stats(features(spark, data_dir)))
+    return sg.abc_xyz_segments(_value_stats(spark, data_dir))
 
 
 def demand_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +56,11 @@ def volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_feed(spark: SparkSession, data_dir: str, alert_type: str | None = None) -> DataFrame:
-    return sg.alert_feed(features(spark, data_dir), alert_type)
+    return sg.alert_feed(features(spark, data_dir, reuse=True), alert_type)
 
 
 def top_value_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.top_value_series(sg.series_value_stats(features(spark, data_dir)))
+    return rk.top_value_series(_value_stats(spark, data_dir))
 
 
 def growth_impact(spark: SparkSession, data_dir: str, demand_growth_pct: float = 0.0) -> DataFrame:
@@ -82,12 +86,12 @@ def policy_stockout_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overstock_declining(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = features(spark, data_dir)
+    feats = features(spark, data_dir, reuse=True)
     return rk.overstock_declining(iv.days_of_cover_plan(iv.demand_stats(feats), 25), sg.demand_profiles(feats))
 
 
 def recommendations(spark: SparkSession, data_dir: str, dataset_id: int = 1, limit: int = 20) -> DataFrame:
-    feats = features(spark, data_dir)
+    feats = features(spark, data_dir, reuse=True)
     plan = iv.days_of_cover_plan(iv.demand_stats(feats), 10)
     anomalies = rk.top_anomalies(sg.sales_anomalies(feats), 10)
     return rec(plan, anomalies, read_table(spark, data_dir, "model_runs"), dataset_id, limit)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcast.operators.clean import clean_sales, tag_issues
 from stockcast.operators.features import feature_table, sales_panel
 from stockcast.operators.inventory import demand_stats
+from stockcast.session import shared_dir
 from stockcast.sources.tables import read_table
 
 
@@ -27,12 +28,22 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_panel(cleaned_sales(spark, data_dir))
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(panel(spark, data_dir))
+def features(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """The feature rows; with ``reuse`` they are checkpointed once for jobs that read them in several branches."""
+    out = feature_table(panel(spark, data_dir))
+    return reused(out) if reuse else out
 
 
-def stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand_stats(features(spark, data_dir))
+def stats(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """Per-series demand statistics; with ``reuse`` they are checkpointed once."""
+    out = demand_stats(features(spark, data_dir))
+    return reused(out) if reuse else out
+
+
+def reused(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder so every later branch reads the result."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def policy(spark: SparkSession, data_dir: str) -> DataFrame:

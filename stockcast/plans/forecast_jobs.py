@@ -9,13 +9,13 @@ from stockcast.plans.common import features
 
 
 def time_split(spark: SparkSession, data_dir: str, horizon: int = 14, val_days: int = 90) -> DataFrame:
-    return fc.time_split(features(spark, data_dir), horizon, val_days).select(
+    return fc.time_split(features(spark, data_dir, reuse=True), horizon, val_days).select(
         "store_id", "item_id", "date", "sales", "split"
     )
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
-    return fc.baseline_forecasts(fc.time_split(features(spark, data_dir), horizon))
+    return fc.baseline_forecasts(fc.time_split(features(spark, data_dir, reuse=True), horizon))
 
 
 def series_forecast_accuracy(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
@@ -27,7 +27,7 @@ def baseline_backtest(spark: SparkSession, data_dir: str, horizon: int = 14) ->
 
 
 def _future(spark: SparkSession, data_dir: str, method: str, horizon: int = 14) -> DataFrame:
-    out = fc.future_forecasts(features(spark, data_dir), horizon)
+    out = fc.future_forecasts(features(spark, data_dir, reuse=True), horizon)
     return out.where(out.method == method).drop("method")
 
 

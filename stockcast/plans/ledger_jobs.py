@@ -18,7 +18,7 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = stats(spark, data_dir)
+    s = stats(spark, data_dir, reuse=True)
     return lg.current_stock(s, lg.stock_ledger(read_table(spark, data_dir, "sale_events"), s))
 
 

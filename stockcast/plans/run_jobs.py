@@ -35,6 +35,6 @@ def executive_summary(spark: SparkSession, data_dir: str, dataset_id: int = 1) -
         cleaned_sales(spark, data_dir),
         pr.quality_score(raw),
         pr.key_cardinality(raw),
-        sg.alert_feed(features(spark, data_dir)),
+        sg.alert_feed(features(spark, data_dir, reuse=True)),
         _runs(spark, data_dir),
     )
