@@ -29,3 +29,10 @@ def stock_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     write_current_stock(spark, root, os.path.join(root, "current_stock"))
     return spark.read.parquet(os.path.join(root, "current_stock"))
+
+
+def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale events the ledger cannot apply (no quantity, or a series without sales history), with the reason."""
+    return lg.ledger_quarantine(read_table(spark, data_dir, "sale_events"), stats(spark, data_dir)).select(
+        "event_id", "ts", "store_id", "item_id", "quantity", "issue"
+    )
