@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcast.operators.clean import clean_sales, tag_issues
 from stockcast.operators.features import feature_table, sales_panel
 from stockcast.operators.inventory import demand_stats
-from stockcast.session import shared_dir
+from stockcast.session import checkpointed
 from stockcast.sources.tables import read_table
 
 
@@ -42,8 +42,7 @@ def stats(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
 
 def reused(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder so every later branch reads the result."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def policy(spark: SparkSession, data_dir: str) -> DataFrame:

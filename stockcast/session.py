@@ -25,3 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_store_root(spark: SparkSession, purpose: str) -> str:
     """A fresh, empty store folder for one run of a job."""
     return os.path.join(shared_dir(spark), "stockcast", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpointed(df):
+    """Compute ``df`` once into the shared checkpoint folder; later branches read the saved result."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
