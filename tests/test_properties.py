@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,3 +65,36 @@ def test_anomalies_match_pandas_trailing_z_scores(spark):
     merged = got.merge(want, on=["store_id", "item_id", "date"])
     np.testing.assert_allclose(merged["anomaly_score"], merged["z"].abs().round(2), atol=0.011)
     assert set(got.loc[got.date.isin(want.loc[want.z > 0, "date"]), "anomaly_type"]) <= {"SPIKE"}
+
+
+def test_running_share_over_many_partitions_with_a_hot_value(spark):
+    from stockcast.operators import signals as sg2
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(600):
+        value = 7.0 if i % 3 == 0 else float(rng.integers(0, 500))  # a third of the series share one value
+        rows.append((i % 11, i, value))
+    stats = spark.createDataFrame(rows, "store_id bigint, item_id bigint, annual_value double").repartition(7)
+    got = sg2.abc_classes(stats).toPandas().sort_values(["annual_value", "store_id", "item_id"],
+                                                        ascending=[False, True, True])
+    pdf = pd.DataFrame(rows, columns=["store_id", "item_id", "annual_value"]).sort_values(
+        ["annual_value", "store_id", "item_id"], ascending=[False, True, True])
+    share = 100.0 * pdf["annual_value"] / pdf["annual_value"].sum()
+    np.testing.assert_allclose(got["cumulative_pct"].to_numpy(), share.cumsum().to_numpy(), rtol=1e-9)
+    assert got["cumulative_pct"].iloc[-1] == pytest.approx(100.0)
+
+
+def test_a_huge_group_of_copies_is_quarantined_in_full(spark):
+    from stockcast.operators import clean as cl
+
+    n = 250_001
+    # made-up upload: one row delivered n times, plus one ordinary row
+    one = spark.createDataFrame([("2021-01-01", 1, 1, "5")], "date string, store_id bigint, item_id bigint, sales string")
+    raw = one.crossJoin(spark.range(n).select()).unionByName(
+        spark.createDataFrame([("2021-01-02", 1, 1, "6")], "date string, store_id bigint, item_id bigint, sales string")
+    )
+    tagged = cl.tag_issues(raw)
+    flagged = cl.flagged_rows(tagged, raw.columns)
+    assert flagged.where("issue = 'duplicate_row'").count() == n - 1
+    assert cl.clean_sales(tagged, raw.columns).count() == 2
