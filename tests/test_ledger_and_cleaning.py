@@ -76,3 +76,23 @@ def test_one_pass_profile_equals_direct_profiles(spark, odd_dir):
     assert pr.quality_from_counts(row).first() == pr.quality_score(raw).first()
     by_col = {r.column_name: r.null_count for r in pr.column_profile_from_groups(row, raw).collect()}
     assert by_col == {r.column_name: r.null_count for r in pr.column_profile(raw).collect()}
+
+
+def test_approximate_quartiles_stay_within_the_rank_bound(spark, mid_dir):
+    import numpy as np
+
+    from stockcast.operators import profile as pr
+
+    raw = raw_sales(spark, mid_dir)
+    got = pr.iqr_outlier_count(raw, approximate=True).first()
+    values = np.sort(np.array([r[0] for r in cl.parse_raw(raw, date_col=None).select("_sales_num")
+                               .where("_sales_num IS NOT NULL").collect()]))
+    n = len(values)
+    for q, p in ((got.q1, 0.25), (got.q3, 0.75)):
+        assert q in set(values)
+        lo, hi = np.searchsorted(values, q, "left"), np.searchsorted(values, q, "right") - 1
+        target = p * (n - 1)
+        assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n
+    iqr = got.q3 - got.q1
+    expected = 0 if iqr == 0 else int(np.sum((values < got.q1 - 1.5 * iqr) | (values > got.q3 + 1.5 * iqr)))
+    assert got.outliers == expected
