@@ -10,6 +10,7 @@ from stockcast.operators import features as fe
 
 
 def _panel_rows(seed=7):
+    """Made-up daily sales of two series for the test."""
     rng = np.random.default_rng(seed)
     rows = []
     for item in (1, 2):

@@ -22,6 +22,7 @@ def _loop(opening, quantities):
 
 
 def test_ledger_matches_loop_with_oversell_and_returns(spark):
+    # made-up sale events for the test
     t0 = dt.datetime(2024, 1, 1)
     qty = [3.0, 50.0, -7.0, 2.0, -1.0, 10.0, 4.0, -20.0, 5.0, 1.0]
     # events spread over several days and hours so the chunked scan crosses chunk borders
