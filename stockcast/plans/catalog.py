@@ -37,4 +37,5 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job registered under ``name``."""
     return jobs()[name]

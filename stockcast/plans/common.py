@@ -12,19 +12,23 @@ from stockcast.sources.tables import read_table
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales upload as delivered."""
     return read_table(spark, data_dir, "sales_raw")
 
 
 def tagged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw rows with copy counts and the issue of each kept copy."""
     return tag_issues(raw_sales(spark, data_dir))
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned daily sales rows."""
     raw = raw_sales(spark, data_dir)
     return clean_sales(tag_issues(raw), raw.columns)
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows with a date, a store and an item, reduced to the series panel."""
     return sales_panel(cleaned_sales(spark, data_dir))
 
 
@@ -46,4 +50,5 @@ def reused(df: DataFrame) -> DataFrame:
 
 
 def policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versioned per-series inventory settings."""
     return read_table(spark, data_dir, "inventory_policy")

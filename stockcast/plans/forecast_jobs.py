@@ -9,20 +9,24 @@ from stockcast.plans.common import features
 
 
 def time_split(spark: SparkSession, data_dir: str, horizon: int = 14, val_days: int = 90) -> DataFrame:
+    """Train, validation and test labels of the feature rows by calendar days before the latest date."""
     return fc.time_split(features(spark, data_dir, reuse=True), horizon, val_days).select(
         "store_id", "item_id", "date", "sales", "split"
     )
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Forecasts of four simple methods for each series' test rows, fitted on its train rows."""
     return fc.baseline_forecasts(fc.time_split(features(spark, data_dir, reuse=True), horizon))
 
 
 def series_forecast_accuracy(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Error metrics of each simple method per series on its test rows."""
     return fc.series_forecast_accuracy(baseline_forecasts(spark, data_dir, horizon))
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Error metrics of each simple method pooled over all series."""
     return fc.baseline_backtest(baseline_forecasts(spark, data_dir, horizon))
 
 

@@ -14,10 +14,12 @@ from stockcast.streaming.ledger_stream import start_stock_ledger_stream, write_c
 
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock after every sale event of each series with the plan at that stock."""
     return lg.stock_ledger(read_table(spark, data_dir, "sale_events"), stats(spark, data_dir))
 
 
 def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest ledger stock of every series with history."""
     s = stats(spark, data_dir, reuse=True)
     return lg.current_stock(s, lg.stock_ledger(read_table(spark, data_dir, "sale_events"), s))
 
@@ -25,7 +27,8 @@ def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sale events through the incremental ledger and return the current stock table."""
     root = new_store_root(spark, "ledger")
-    query = start_stock_ledger_stream(spark, os.path.join(data_dir, "sale_events.parquet*"), stats(spark, data_dir), root)
+    events = os.path.join(data_dir, "sale_events.parquet*")
+    query = start_stock_ledger_stream(spark, events, stats(spark, data_dir), root)
     query.awaitTermination()
     write_current_stock(spark, root, os.path.join(root, "current_stock"))
     return spark.read.parquet(os.path.join(root, "current_stock"))

@@ -16,18 +16,22 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest registered run of each dataset."""
     return rn.latest_runs(_runs(spark, data_dir))
 
 
 def model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run count, test error history and retraining advice per dataset."""
     return rn.model_monitoring(_runs(spark, data_dir))
 
 
 def compare_runs(spark: SparkSession, data_dir: str, run_ids: list[int] | None = None) -> DataFrame:
+    """Validation and test metrics of chosen runs side by side, newest first."""
     return rn.compare_runs(_runs(spark, data_dir), run_ids)
 
 
 def executive_summary(spark: SparkSession, data_dir: str, dataset_id: int = 1) -> DataFrame:
+    """One row on the sales dataset: size, quality, breadth, alerts and latest model errors."""
     raw = raw_sales(spark, data_dir)
     return rn.executive_summary(
         dataset_id,

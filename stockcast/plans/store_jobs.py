@@ -27,10 +27,12 @@ MANIFEST_COLUMNS = [
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, root: str, dataset_id: int = 1) -> DataFrame:
+    """Save the sales upload as a dataset version in the store at ``root``."""
     return ds.ingest(spark, read_table(spark, data_dir, "sales_raw"), root, dataset_id, "sales_raw")
 
 
 def ingest_pos(spark: SparkSession, data_dir: str, root: str, dataset_id: int = 2) -> DataFrame:
+    """Save the till-system upload as a dataset version in the store at ``root``."""
     return ds.ingest(spark, read_table(spark, data_dir, "pos_export"), root, dataset_id, "pos_export")
 
 
@@ -41,6 +43,7 @@ def ingest_sales_dataset(spark: SparkSession, data_dir: str, dataset_id: int = 1
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The till-system upload with its date, store, item and sales columns renamed."""
     return bind_roles(read_table(spark, data_dir, "pos_export"))
 
 
@@ -59,11 +62,13 @@ def _two_versions(spark: SparkSession, data_dir: str) -> str:
 
 
 def load_dataset_version(spark: SparkSession, data_dir: str, dataset_id: int = 1) -> DataFrame:
+    """Cleaned rows of one saved dataset version (both uploads saved first)."""
     root = _two_versions(spark, data_dir)
     return ds.load_dataset_version(spark, root, dataset_id)
 
 
 def dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved dataset versions with their manifest, newest first (both uploads saved first)."""
     root = _two_versions(spark, data_dir)
     return ds.dataset_versions(spark, root)
 
