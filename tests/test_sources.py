@@ -67,3 +67,24 @@ def test_store_versions_and_pruned_reads(spark, small_dir):
     with pytest.raises(ds.EmptyUploadError):
         ds.ingest(spark, raw.where(F.lit(False)), root, 3, "empty")
     assert [v.dataset_id for v in ds.dataset_versions(spark, root).collect()] == [1]
+
+
+def test_plan_history_appends_whole_runs(spark, small_dir):
+    from stockcast.operators import plan_history as ph
+    from stockcast.plans import store_jobs as sj
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = sj.plan_and_record(spark, small_dir, root, 1)
+    n = first.count()
+    before = ph.read_history(spark, os.path.join(root, "plan_history")).toPandas()
+    sj.plan_and_record(spark, small_dir, root, 1)
+    after = ph.read_history(spark, os.path.join(root, "plan_history")).toPandas()
+    assert len(before) == n and len(after) == 2 * n
+    assert after.groupby(["store_id", "item_id"]).size().eq(2).all()
+    assert after["generated_at"].nunique() == 2
+    cols = [c for c in ph.HISTORY_COLUMNS if c != "generated_at"]
+    key = ["store_id", "item_id"]
+    runs = [g[cols].sort_values(key).reset_index(drop=True) for _, g in after.groupby("generated_at")]
+    assert runs[0].equals(runs[1])
+    kept = after.merge(before, on=list(before.columns), how="inner")
+    assert len(kept) == len(before)
