@@ -88,3 +88,20 @@ def test_plan_history_appends_whole_runs(spark, small_dir):
     assert runs[0].equals(runs[1])
     kept = after.merge(before, on=list(before.columns), how="inner")
     assert len(kept) == len(before)
+
+
+def test_run_metrics_export_is_one_header_csv(spark, small_dir):
+    import glob
+
+    from stockcast.operators import runs as rn
+    from stockcast.sources.tables import read_table
+
+    export = rn.run_metrics_export(read_table(spark, small_dir, "model_runs"))
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "metrics")
+    rn.write_run_metrics_csv(export, out)
+    files = glob.glob(os.path.join(out, "part-*.csv"))
+    assert len(files) == 1
+    with open(files[0]) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0].split(",") == export.columns
+    assert len(lines) - 1 == export.count()
