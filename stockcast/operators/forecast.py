@@ -39,7 +39,9 @@ def time_split(features: DataFrame, horizon: int = 14, val_days: int = 90) -> Da
             F.raise_error(F.lit("time split left a train, validation or test part empty")),
         ).alias("_guard")
     )
-    return labelled.crossJoin(F.broadcast(guard)).drop("_guard")
+    # A filter on the guard keeps it in the plan (a merely dropped column would
+    # be pruned away); it passes every row unless the guard raises.
+    return labelled.crossJoin(F.broadcast(guard)).where(F.col("_guard").isNull()).drop("_guard")
 
 
 def error_metrics(pairs: DataFrame, by: list[str], actual: str = "actual", forecast: str = "forecast") -> DataFrame:

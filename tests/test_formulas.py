@@ -123,3 +123,19 @@ def _plan_health(spark, mu, sigma, stock):
         "updated_at", F.current_timestamp()
     )
     return iv.inventory_health(stats, policy).first().health_score
+
+
+def test_time_split_fails_when_a_part_is_empty(spark):
+    import datetime as dt
+
+    from pyspark.errors import PySparkException
+
+    # made-up feature rows covering only the last ten days, so train and validation are empty
+    rows = [(1, 1, dt.date(2023, 12, 20) + dt.timedelta(days=i), 1.0) for i in range(10)]
+    feats = spark.createDataFrame(rows, "store_id bigint, item_id bigint, date date, sales double")
+    with pytest.raises(PySparkException, match="empty"):
+        fc.time_split(feats, 14, 90).collect()
+    ok = spark.createDataFrame([(1, 1, dt.date(2023, 1, 1) + dt.timedelta(days=i), 1.0) for i in range(365)],
+                               "store_id bigint, item_id bigint, date date, sales double")
+    counts = {r.split: r["count"] for r in fc.time_split(ok, 14, 90).groupBy("split").count().collect()}
+    assert counts == {"test": 14, "val": 90, "train": 261}
