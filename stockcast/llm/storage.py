@@ -17,5 +17,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     executor costs only its running tasks.
     """
     path = os.path.join(shared_dir(df.sparkSession), "text-jobs", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -39,6 +39,10 @@ WHITE_SPACE = byte_values(b"\x20\x09\x0a\x0b\x0c\x0d")
 PUNCTUATION = byte_values(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
 
+# ASCII letters and all non-ASCII characters belong to a word.
+LETTERS = byte_values(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread each 64-bit value over all its bits; one-to-one."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -46,7 +50,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _block_hashes(values: np.ndarray) -> np.ndarray:
+def _block(values: np.ndarray, prefixes: tuple[int, ...]) -> tuple[np.ndarray, ...]:
     inside = np.zeros(len(values) + 2, dtype=np.int8)
     inside[1:-1] = values != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -57,14 +61,19 @@ def _block_hashes(values: np.ndarray) -> np.ndarray:
         powers, inverse = _POW, _INVERSE_POW
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    shift, before = inverse[starts], sums[starts]
+    cut = [mix((sums[np.minimum(starts + k, ends)] - before) * shift) for k in prefixes]
+    return starts, ends, mix((sums[ends] - before) * shift), *cut
 
 
-def word_hashes(text: str | None, values: np.ndarray = WHITE_SPACE) -> np.ndarray:
-    """The hash of every word of ``text``, in order; NULL is an empty text."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
+def words_of(data: np.ndarray, values: np.ndarray, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+    """Start, end and hash of every word in an array of UTF-8 bytes.
+
+    For each length in ``prefixes`` an array follows with the hash of each
+    word's first so many bytes.
+    """
     if len(data) <= _BLOCK:
-        return _block_hashes(values[data])
+        return _block(values[data], prefixes)
     parts, at = [], 0
     while at < len(data):
         end = min(at + _BLOCK, len(data))
@@ -75,9 +84,19 @@ def word_hashes(text: str | None, values: np.ndarray = WHITE_SPACE) -> np.ndarra
             else:
                 while end < len(data) and values[data[end]] != 0:
                     end += 1
-        parts.append(_block_hashes(values[data[at:end]]))
+        starts, ends, *hashes = _block(values[data[at:end]], prefixes)
+        parts.append((starts + at, ends + at, *hashes))
         at = end
-    return np.concatenate(parts)
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def utf8(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
+
+
+def word_hashes(text: str | None, values: np.ndarray = WHITE_SPACE) -> np.ndarray:
+    """The hash of every word of ``text``, in order; NULL is an empty text."""
+    return words_of(np.frombuffer(utf8(text), dtype=np.uint8), values)[2]
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
