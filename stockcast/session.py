@@ -14,7 +14,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write intermediate tables and their stores below it, so it must be
     storage every executor can reach.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stockcast jobs")
     if spark.sparkContext.getCheckpointDir() is None:
