@@ -12,7 +12,7 @@ this prefix is what gets indexed.
 3. Join each group with its neighbours in every index list, expand to members
    and verify them exactly; connect what links.
 4. For index lists that still hold several components, verify the pairs
-   across components.  Pairs inside a component can't change the result, so a
+   across components, first one for each document, then what is still apart.  Pairs inside a component can't change the result, so a
    large group of near copies costs about its size, not its square, and no
    link between components is lost.
 """
@@ -224,8 +224,8 @@ def _side(table: DataFrame, name: str) -> DataFrame:
     return table.select(F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in table.columns if c != "class"))
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of classes whose sets reach the similarity, compared in full."""
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of classes that their bitmaps don't rule out."""
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,6 +235,13 @@ def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
             ]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    sketches = classes.select("class", "n", "bitmap")
+    return pairs.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").mapInArrow(close, "a long, b long")
+
+
+def _verified(likely: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose sets reach the similarity, read again from their texts and compared in full."""
+
     def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -245,10 +252,11 @@ def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sketches = classes.select("class", "n", "bitmap")
-    whole = sets.select("class", F.col("shingles").alias("set"))
-    likely = pairs.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").mapInArrow(close, "a long, b long")
-    return likely.join(_side(whole, "a"), "a").join(_side(whole, "b"), "b").mapInArrow(same, "a long, b long")
+    likely = saved(likely, "likely-pairs")
+    ends = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    wanted = saved(classes.join(ends, "class", "left_semi").select("class", "text_key", F.col("doc_id").alias("_id")), "likely-classes")
+    sets = saved(_sets(texts, wanted, width).select("class", F.col("shingles").alias("set")), "shingle-sets")
+    return likely.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").mapInArrow(same, "a long, b long")
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -262,31 +270,81 @@ def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             )
 
     keyed = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    one = keyed.join(wanted.select("class", "text_key", F.col("doc_id").alias("_id")), "text_key")
-    return one.where(F.col("doc_id").eqNullSafe(F.col("_id"))).select("class", "text").mapInArrow(
-        read, "class long, shingles array<long>"
-    ).dropDuplicates(["class"])
+    one = keyed.join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
+    return one.select("class", "text").dropDuplicates(["class"]).mapInArrow(read, "class long, shingles array<long>")
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links."""
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
 
 
-def _across(index: DataFrame, classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes in one index list that lie in different components and have compatible sizes."""
+def _across(index: DataFrame, classes: DataFrame, roots: DataFrame, percent: int, long_list: int) -> DataFrame:
+    """Likely pairs of classes in one index list that lie in different components and have compatible sizes.
+
+    Short lists are joined with themselves.  A list of more than ``long_list``
+    classes is compared inside its task, which returns only likely pairs.
+    """
     members = classes.join(roots, classes["class"] == roots["node"], "left").select(
         "class", "n", "prefix_group", F.coalesce("root", "class").alias("comp")
     )
     lists = index.select("token", F.col("grp").alias("prefix_group")).join(members, "prefix_group")
-    inside = members.select("prefix_group", F.col("prefix_group").alias("token"), "class", "n", "comp")
-    items = lists.select("token", "class", "n", "comp").union(inside.select("token", "class", "n", "comp"))
-    shares = items.groupBy("token", "comp").agg(F.count("*").alias("k"))
-    largest = shares.groupBy("token").agg(F.max_by("comp", F.struct("k", "comp")).alias("main"), F.count("*").alias("comps"))
-    mixed = saved(items.join(largest.where("comps > 1").drop("comps"), "token"), "mixed-lists")
-    rest = mixed.where("comp <> main").select("token", *(F.col(c).alias(f"{c}2") for c in ("class", "n", "comp")))
-    return (
-        mixed.join(rest, "token")
-        .where(f"comp <> comp2 and 100 * least(n, n2) >= {percent} * greatest(n, n2)")
-        .select(F.least("class", "class2").alias("a"), F.greatest("class", "class2").alias("b"))
+    inside = members.select(F.col("prefix_group").alias("token"), "class", "n", "comp")
+    items = lists.select("token", "class", "n", "comp").union(inside)
+    kinds = items.groupBy("token").agg(F.count("*").alias("k"), F.min("comp").alias("low"), F.max("comp").alias("high"))
+    mixed = saved(items.join(kinds.where("low <> high").select("token", "k"), "token"), "mixed-lists")
+
+    short = mixed.where(F.col("k") <= long_list).drop("k")
+    others = short.toDF("token", *(f"{c}2" for c in short.columns[1:]))
+    pairs = (
+        short.join(others, "token")
+        .where(f"class < class2 and comp <> comp2 and 100 * least(n, n2) >= {percent} * greatest(n, n2)")
+        .select(F.col("class").alias("a"), F.col("class2").alias("b"))
         .distinct()
     )
 
+    long = mixed.where(F.col("k") > long_list).drop("k")
+    tokens = long.groupBy("class").agg(F.collect_list("token").alias("tokens"))
+    listed = (
+        long.join(tokens, "class").join(classes.select("class", "bitmap"), "class")
+        .select("token", "class", "n", "comp", "bitmap", F.filter("tokens", lambda t: t < F.col("token")).alias("earlier"))
+    )
+    found = listed.groupBy("token").applyInArrow(lambda table: _compare_list(table, percent), "a long, b long")
+    return _likely(pairs, classes, percent).union(found)
+
+
+def _compare_list(table: pa.Table, percent: int, tile: int = 256) -> pa.Table:
+    """Likely pairs of one list that no earlier list has as well, compared tile by tile."""
+    classes, sizes, comps = (table[c].to_numpy() for c in ("class", "n", "comp"))
+    earlier = table["earlier"].combine_chunks()
+    kinds, kind = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
+    met = np.zeros((len(classes), max(1, len(kinds))), dtype=np.float32)
+    met[np.repeat(np.arange(len(classes)), earlier.value_lengths().to_numpy()), kind] = 1
+    bitmaps = [np.frombuffer(b.as_buffer(), np.uint64) for b in table["bitmap"].combine_chunks()]
+    words = np.array([len(b) for b in bitmaps])
+    out = [np.empty((2, 0), np.int64)]
+    for width in np.unique(words):  # compatible sets have bitmaps of one size, or one twice the other
+        rows = np.flatnonzero((words == width) | (words == 2 * width))
+        bits = np.stack([bitmaps[r] if words[r] == width else _halved(bitmaps[r]) for r in rows])
+        for i in range(0, len(rows), tile):
+            for j in range(i, len(rows), tile):
+                x, y = rows[i : i + tile, None], rows[None, j : j + tile]
+                apart = np.zeros((x.size, y.size), dtype=np.int64)
+                for word in range(width):
+                    apart += np.bitwise_count(bits[i : i + tile, word, None] ^ bits[None, j : j + tile, word])
+                near = (100 + percent) * apart <= (100 - percent) * (sizes[x] + sizes[y])
+                near &= (comps[x] != comps[y]) & ((words[x] == width) | (words[y] == width))
+                near &= (met[rows[i : i + tile]] @ met[rows[j : j + tile]].T == 0) & ((i != j) | (x < y))
+                a, b = np.nonzero(near)
+                out.append(np.stack([classes[rows[i + a]], classes[rows[j + b]]]))
+    a, b = np.concatenate(out, axis=1)
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _halved(bitmap: np.ndarray) -> np.ndarray:
+    half = len(bitmap) // 2
+    return bitmap[:half] ^ bitmap[half:]
+
 
 def similar_documents(
     docs: DataFrame,
@@ -294,6 +352,7 @@ def similar_documents(
     percent: int = 80,
     frequent_from: int = 4,
     frequent_keys: int = 1_000_000,
+    long_list: int = 64,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row of ``docs (doc_id, text)``.
 
@@ -324,20 +383,24 @@ def similar_documents(
         "shingle-classes",
     )
     groups = classes.groupBy("prefix_group").agg(F.min("class").alias("head"), F.count("*").alias("members"))
-    alike = groups.where("members > 1").select("prefix_group")
-    found = index.select(F.col("grp").alias("prefix_group")).union(alike).distinct()
-    sets = saved(_sets(texts, classes.join(found, "prefix_group", "left_semi"), width), "shingle-sets")
-
     heads = groups.select("prefix_group", "head")
     near = index.where(f"before is not null and 100 * n_before >= {percent} * n").select("grp", "before").distinct()
     between = near.join(heads.toDF("grp", "a"), "grp").join(heads.toDF("before", "b"), "before").select("a", "b")
     within = classes.join(groups.where("members > 1"), "prefix_group").where("class <> head").select(
         F.col("class").alias("a"), F.col("head").alias("b")
     )
-    links = saved(_verified(between.union(within), classes, sets, percent), "neighbour-links")
-    roots = connected_components(links)
-    rest = _verified(_across(index, classes, roots, percent), classes, sets, percent)
-    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
+    near_pairs = _likely(between.union(within), classes, percent)
+    roots = connected_components(_verified(near_pairs, classes, texts, width, percent))
+    across = saved(_across(index, classes, roots, percent, long_list).distinct(), "pairs-across")
+    # One partner for each class connects most of what links; the other pairs matter only where it didn't.
+    first = across.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    roots = _joined(roots, _verified(first, classes, texts, width, percent))
+    ends = roots.select("node", "root")
+    left = (
+        across.join(ends.toDF("a", "root_a"), "a", "left").join(ends.toDF("b", "root_b"), "b", "left")
+        .where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b").exceptAll(first)
+    )
+    roots = _joined(roots, _verified(left, classes, texts, width, percent))
 
     labelled = profiles.select("doc_id", "n_shingles", "class").join(
         roots.select(F.col("node").alias("class"), "root"), "class", "left"

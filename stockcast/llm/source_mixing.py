@@ -111,7 +111,7 @@ def mix_sources(
     def take(epoch: int) -> Column:
         start = F.col("start") + F.col("source_size") * epoch
         words = F.greatest(F.lit(0), F.least(start + F.col("size"), demand) - start)
-        return F.struct(_time_of_demand(F.least(start / demand, F.lit(1.0)), drift).alias("position"), words.alias("words"))
+        return F.struct(_time_of_demand(F.least(F.try_divide(start, demand), F.lit(1.0)), drift).alias("position"), words.alias("words"))
 
     takes = F.filter(F.array(*(take(e) for e in range(most_repeats))), lambda t: t["words"] > 0)
     return (

@@ -65,6 +65,21 @@ def test_order_of_shingles_does_not_matter(spark):
     assert sorted(got, key=repr) == brute_force(rows)
 
 
+def test_long_index_lists_are_compared_in_place(spark):
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(90)]
+    rows = []
+    for i in range(60):  # copies with so many changes that some link and some don't
+        copy = list(base)
+        for _ in range(rng.randint(0, 3)):
+            copy[rng.randrange(len(copy))] = f"v{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy * (2 if i % 7 == 0 else 1))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for long_list in (2, 1000):
+        got = [tuple(r) for r in similar_documents(docs, long_list=long_list).collect()]
+        assert sorted(got, key=repr) == brute_force(rows)
+
+
 def test_no_documents(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
