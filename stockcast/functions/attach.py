@@ -1,10 +1,4 @@
-"""Attaching a small fixed table (scenarios, declared events) to every series.
-
-The small table is folded into a single row holding an array, which is
-broadcast and exploded beside each series.  A guard inside the plan fails the
-job if the table is larger than ``max_rows``, so the broadcast size is always
-bounded.
-"""
+"""Attaching every row of a table (scenarios, declared events) to every series."""
 
 from __future__ import annotations
 
@@ -12,15 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_each(df: DataFrame, small: DataFrame, alias: str, max_rows: int = 10_000) -> DataFrame:
-    """One row per row of ``df`` and row of ``small``; ``small``'s columns become ``alias.*``."""
-    folded = small.agg(F.collect_list(F.struct(*small.columns)).alias("_items"))
-    guarded = folded.select(
-        F.when(F.size("_items") > max_rows,
-               F.raise_error(F.lit(f"{alias} table exceeds {max_rows} rows")))
-        .otherwise(F.col("_items")).alias("_items")
-    )
-    return (
-        df.crossJoin(F.broadcast(guarded))
-        .select(*df.columns, F.explode("_items").alias(alias))
-    )
+def attach_each(df: DataFrame, other: DataFrame, alias: str) -> DataFrame:
+    """One row per row of ``df`` and row of ``other``, whose columns become ``alias.*``.
+
+    Every pair is wanted, so the tables are crossed; Spark broadcasts one of
+    them only if its size allows.
+    """
+    return df.crossJoin(other.select(F.struct(*other.columns).alias(alias)))

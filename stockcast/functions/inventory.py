@@ -18,7 +18,7 @@ def service_level_z(level: Column) -> Column:
     """z of the listed service level nearest to ``level``; the lower level wins a tie."""
     options = F.array(
         *[
-            F.struct(F.abs(level - F.lit(lv)).alias("d"), F.lit(lv).alias("level"), F.lit(z).alias("z"))
+            F.struct(F.round(F.abs(level - F.lit(lv)), 9).alias("d"), F.lit(lv).alias("level"), F.lit(z).alias("z"))
             for lv, z in SERVICE_LEVEL_Z
         ]
     )

@@ -8,12 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_number(text: Column) -> Column:
     """Trimmed text read as a number; tokens, blanks, NaN and infinities become NULL."""
-    return finite(F.trim(text).try_cast("double"))
+    return finite(number_of_trimmed(F.trim(text)))
+
+
+def number_of_trimmed(t: Column) -> Column:
+    """A decimal number; the cast alone would also read ``12d`` and ``0x1p3``."""
+    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+
+
+def utc_day(moment: Column) -> Column:
+    """The calendar day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
 
 
 def finite(value: Column) -> Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.numeric import finite, iso_date_of_trimmed
+from stockcast.functions.numeric import finite, iso_date_of_trimmed, number_of_trimmed, utc_day
 from stockcast.session import shared_dir
 
 ISSUE_ORDER = ["duplicate_row", "invalid_date", "missing_sales", "negative_sales", "outlier_sales"]
@@ -35,15 +35,14 @@ def parse_raw(raw: DataFrame, date_col: str | None = "date", sales_col: str | No
     """Add ``_sales_num``, ``_date`` and ``_date_state`` beside the raw columns.
 
     Text sales are parsed; numeric sales only lose NaN and infinities.  Text
-    dates must be ISO calendar days; a timestamp becomes its (session time
-    zone) calendar day and is never invalid.  Each cast runs once per row: the
+    dates must be ISO calendar days; a timestamp becomes its UTC calendar day and is never invalid.  Each cast runs once per row: the
     intermediate values are projected first and reused.
     """
     types = dict(raw.dtypes)
     first, second, drop = [], [], []
     if sales_col is not None:
         if types[sales_col] == "string":
-            first.append(F.trim(F.col(sales_col)).try_cast("double").alias("_v"))
+            first.append(number_of_trimmed(F.trim(F.col(sales_col))).alias("_v"))
         else:
             first.append(F.col(sales_col).cast("double").alias("_v"))
         second.append(finite(F.col("_v")).alias("_sales_num"))
@@ -53,6 +52,8 @@ def parse_raw(raw: DataFrame, date_col: str | None = "date", sales_col: str | No
             first.append(F.trim(F.col(date_col)).alias("_t"))
             second.append(iso_date_of_trimmed(F.col("_t")).alias("_date"))
             drop.append("_t")
+        elif types[date_col] == "timestamp":
+            second.append(utc_day(F.col(date_col)).alias("_date"))
         else:
             second.append(F.to_date(F.col(date_col)).alias("_date"))
     out = raw.select("*", *first).select("*", *second).drop(*drop)
@@ -65,9 +66,13 @@ def parse_raw(raw: DataFrame, date_col: str | None = "date", sales_col: str | No
     return out
 
 
-def duplicate_key(raw_columns: list[str], sales_col: str = "sales") -> list[str]:
-    """Columns that decide whether two rows are copies: all raw columns, sales as parsed."""
-    return [c for c in raw_columns if c != sales_col] + ["_sales_num"]
+def duplicate_key(raw_columns: list[str], sales_col: str = "sales", date_col: str = "date") -> list[Column]:
+    """What decides whether two rows are copies: all raw columns, sales and valid dates as parsed.
+
+    An invalid date counts as written; missing ones are alike.
+    """
+    others = [F.col(f"`{c}`") for c in raw_columns if c not in (sales_col, date_col)]
+    return [*others, F.col("_sales_num"), F.col("_date"), F.when(F.col("_date_state") == "invalid", F.col(date_col))]
 
 
 def copy_groups(raw: DataFrame, sales_col: str = "sales", date_col: str = "date") -> DataFrame:
@@ -81,8 +86,8 @@ def copy_groups(raw: DataFrame, sales_col: str = "sales", date_col: str = "date"
     raw_columns = raw.columns
     distinct = raw.groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("_copies"))
     parsed = parse_raw(distinct, date_col, sales_col)
-    key = duplicate_key(raw_columns, sales_col)
-    variant = Window.partitionBy(*key).orderBy(F.col(sales_col).asc_nulls_first())
+    key = duplicate_key(raw_columns, sales_col, date_col)
+    variant = Window.partitionBy(*key).orderBy(F.col(sales_col).asc_nulls_first(), F.col(date_col).asc_nulls_first())
     rank = F.row_number().over(variant)
     return parsed.select("*", (rank == 1).alias("_kept")).withColumn(
         "_extra", F.when(F.col("_kept"), F.col("_copies") - 1).otherwise(F.col("_copies"))
@@ -120,15 +125,18 @@ def is_outlier(value: Column) -> Column:
     )
 
 
+def _survives() -> Column:
+    """Whether a distinct row is the kept copy, has no invalid date and no negative sales."""
+    return F.col("_kept") & (F.col("_date_state") != "invalid") & F.coalesce(F.col("_sales_num") >= 0, F.lit(True))
+
+
 def tag_groups(groups: DataFrame) -> DataFrame:
     """Add ``_issue``, the issue of each kept copy (NULL when clean), to ``copy_groups`` rows.
 
     The outlier fences come from the survivors of steps 2-4 and reach every
     row as a one-row broadcast.
     """
-    survivors = groups.where(
-        F.col("_kept") & (F.col("_date_state") != "invalid") & F.coalesce(F.col("_sales_num") >= 0, F.lit(True))
-    )
+    survivors = groups.where(_survives())
     return _with_issue(groups, outlier_fences(survivors))
 
 
@@ -160,17 +168,16 @@ def tag_issues(raw: DataFrame, date_col: str = "date", sales_col: str = "sales",
         # checkpoint in the shared folder computes them once and cuts the lineage.
         shared_dir(raw.sparkSession)
         groups = groups.checkpoint(eager=True)
-    survivors = groups.where(
-        F.col("_kept") & (F.col("_date_state") != "invalid") & F.coalesce(F.col("_sales_num") >= 0, F.lit(True))
-    )
+    survivors = groups.where(_survives())
     return _with_issue(groups, outlier_fences(survivors, approximate=approximate_fences))
 
 
 def clean_sales(tagged: DataFrame, raw_columns: list[str], date_col: str = "date", sales_col: str = "sales") -> DataFrame:
-    """Rows surviving steps 2-4: date as a date, sales as a number, other columns as read."""
-    kept = tagged.where(
-        F.col("_kept") & ~F.coalesce(F.col("_issue").isin("invalid_date", "negative_sales"), F.lit(False))
-    )
+    """Rows surviving steps 2-4: date as a date, sales as a number, other columns as read.
+
+    Takes the rows of ``copy_groups``; outliers stay, so no fences are needed.
+    """
+    kept = tagged.where(_survives())
     out = []
     for c in raw_columns:
         if c == date_col:

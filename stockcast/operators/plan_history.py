@@ -41,7 +41,7 @@ def read_history(spark: SparkSession, history_path: str, dataset_id: int | None
 
 
 def export_history_csv(history: DataFrame, export_root: str) -> str:
-    """Write the whole history as one header CSV file; return its folder."""
+    """Write the whole history as CSV files with headers, one for each partition; return their folder."""
     out = os.path.join(export_root, f"plans-{uuid.uuid4().hex}")
-    history.select(*HISTORY_COLUMNS).coalesce(1).write.option("header", True).csv(out)
+    history.select(*HISTORY_COLUMNS).write.option("header", True).csv(out)
     return out

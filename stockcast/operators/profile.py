@@ -28,10 +28,10 @@ def column_profile(raw: DataFrame) -> DataFrame:
     ).select("column_name", "data_type", F.col("null_count").cast("long"), F.col("total_rows").cast("long"))
 
 
-def duplicate_count(raw: DataFrame, sales_col: str = "sales") -> DataFrame:
-    """Rows repeating an earlier row (sales compared as parsed numbers, NULLs equal)."""
-    key = duplicate_key(raw.columns, sales_col)
-    groups = parse_raw(raw, date_col=None, sales_col=sales_col).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+def duplicate_count(raw: DataFrame, sales_col: str = "sales", date_col: str = "date") -> DataFrame:
+    """Rows repeating an earlier row (sales and dates compared as parsed, NULLs equal)."""
+    key = duplicate_key(raw.columns, sales_col, date_col)
+    groups = parse_raw(raw, date_col=date_col, sales_col=sales_col).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 

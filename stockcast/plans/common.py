@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.operators.clean import clean_sales, tag_issues
+from stockcast.operators.clean import clean_sales, copy_groups, tag_issues
 from stockcast.operators.features import feature_table, sales_panel
 from stockcast.operators.inventory import demand_stats
 from stockcast.session import checkpointed
@@ -24,7 +24,7 @@ def tagged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned daily sales rows."""
     raw = raw_sales(spark, data_dir)
-    return clean_sales(tag_issues(raw), raw.columns)
+    return clean_sales(copy_groups(raw), raw.columns)
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_panel(cleaned_sales(spark, data_dir))
 
 
+def series_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date and sales of every series, computed once for jobs that need no other feature."""
+    return reused(features(spark, data_dir).select("store_id", "item_id", "date", "sales"))
+
+
 def features(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
     """The feature rows; with ``reuse`` they are checkpointed once for jobs that read them in several branches."""
     out = feature_table(panel(spark, data_dir))

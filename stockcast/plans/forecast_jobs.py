@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators import forecast as fc
-from stockcast.plans.common import features
+from stockcast.plans.common import series_sales
 
 
 def time_split(spark: SparkSession, data_dir: str, horizon: int = 14, val_days: int = 90) -> DataFrame:
     """Train, validation and test labels of the feature rows by calendar days before the latest date."""
-    return fc.time_split(features(spark, data_dir, reuse=True), horizon, val_days).select(
+    return fc.time_split(series_sales(spark, data_dir), horizon, val_days).select(
         "store_id", "item_id", "date", "sales", "split"
     )
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
     """Forecasts of four simple methods for each series' test rows, fitted on its train rows."""
-    return fc.baseline_forecasts(fc.time_split(features(spark, data_dir, reuse=True), horizon))
+    return fc.baseline_forecasts(fc.time_split(series_sales(spark, data_dir), horizon))
 
 
 def series_forecast_accuracy(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
@@ -31,7 +31,7 @@ def baseline_backtest(spark: SparkSession, data_dir: str, horizon: int = 14) ->
 
 
 def _future(spark: SparkSession, data_dir: str, method: str, horizon: int = 14) -> DataFrame:
-    out = fc.future_forecasts(features(spark, data_dir, reuse=True), horizon)
+    out = fc.future_forecasts(series_sales(spark, data_dir), horizon)
     return out.where(out.method == method).drop("method")
 
 

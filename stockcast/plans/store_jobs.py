@@ -6,6 +6,7 @@ folder, so its results depend only on the input tables.
 
 from __future__ import annotations
 
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,8 +75,12 @@ def dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_features(spark: SparkSession, root: str, dataset_id: int) -> DataFrame:
-    """Feature table of a saved dataset version, built once and reused from the store."""
-    path = os.path.join(root, "features", f"dataset_id={int(dataset_id)}")
+    """Feature table of a dataset's current version, built once and reused from the store."""
+    current = ds.current_versions(spark, root).where(F.col("dataset_id") == int(dataset_id)).first()["version"]
+    folder = os.path.join(root, "features", f"dataset_id={int(dataset_id)}", f"version={current}")
+    attempts = (os.path.join(folder, f"attempt={i}") for i in itertools.count())
+    # An attempt without the mark of success was cut off; leave it and write beside it.
+    path = next(p for p in attempts if not ds._exists(spark, p) or ds._exists(spark, os.path.join(p, "_SUCCESS")))
     if not ds._exists(spark, path):
         cleaned = ds.load_dataset_version(spark, root, dataset_id)
         fe.feature_table(fe.sales_panel(cleaned)).write.parquet(path)
@@ -95,15 +100,19 @@ def plan_and_record(spark: SparkSession, data_dir: str, root: str, dataset_id: i
     return saved
 
 
-def inventory_plan(spark: SparkSession, data_dir: str, dataset_id: int = 1) -> DataFrame:
-    """Flagship: reorder plan for every series under its current policy, recorded in the plan history."""
-    root = new_store_root(spark, "store")
+def inventory_plan(spark: SparkSession, data_dir: str, dataset_id: int = 1, store: str | None = None) -> DataFrame:
+    """Flagship: reorder plan for every series under its current policy, recorded in the plan history.
+
+    Runs on the same ``store`` folder share saved datasets and add to one
+    history; without it the run starts an empty one.
+    """
+    root = store or new_store_root(spark, "store")
     return plan_and_record(spark, data_dir, root, dataset_id)
 
 
-def export_inventory_plans(spark: SparkSession, data_dir: str, dataset_id: int = 1) -> DataFrame:
-    """Plan once, append to the history and export the whole history as a header CSV."""
-    root = new_store_root(spark, "store")
+def export_inventory_plans(spark: SparkSession, data_dir: str, dataset_id: int = 1, store: str | None = None) -> DataFrame:
+    """Plan once, append to the history of ``store`` (or a new one) and export the whole history as a header CSV."""
+    root = store or new_store_root(spark, "store")
     plan_and_record(spark, data_dir, root, dataset_id)
     history = ph.read_history(spark, os.path.join(root, "plan_history"))
     ph.export_history_csv(history, os.path.join(root, "exports"))

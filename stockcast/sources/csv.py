@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 ACCEPTED = (".csv", ".csv.gz", ".txt")
@@ -11,24 +13,30 @@ class UnsupportedUploadError(ValueError):
     """The upload is not a CSV file this reader accepts."""
 
 
-def read_sales_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """All columns as text, the first line naming them; rejects other extensions and empty input.
+def read_sales_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = False) -> DataFrame:
+    """All columns as text, each file's first line naming them; rejects other extensions and empty input.
 
     No schema inference: every value stays text until cleaning parses dates
-    and numbers, so a malformed value can be flagged instead of failing the
-    read.  Files are split and read in parallel by the CSV source.
+    and numbers.  Paths with the same header are read together and the groups
+    are united by column name.  A record with more or fewer fields than its
+    header, or a file in a folder whose header differs from the others', fails
+    the read instead of losing or shifting values.  ``multi_line`` allows line
+    breaks inside quotes, at the price that a file is no longer split.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     bad = [p for p in paths if not p.lower().endswith(ACCEPTED) and not p.endswith("/") and "*" not in p]
     if bad:
         raise UnsupportedUploadError(f"not a CSV upload: {', '.join(bad)}")
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", False)
-        .csv(paths)
+    reader = spark.read.options(
+        header=True, inferSchema=False, enforceSchema=False, mode="FAILFAST", multiLine=multi_line, escape='"'
     )
-    if not df.columns or df.isEmpty():
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        groups.setdefault(tuple(reader.csv(path).columns), []).append(path)
+    frames = [reader.csv(own) for columns, own in groups.items() if columns]
+    if not frames:
+        raise UnsupportedUploadError("the upload has no rows")
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    if df.isEmpty():
         raise UnsupportedUploadError("the upload has no rows")
     return df

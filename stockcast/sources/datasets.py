@@ -165,7 +165,10 @@ def load_dataset_version(spark: SparkSession, root: str, dataset_id: int) -> Dat
     """
     rows = _version_rows(spark, root, "cleaned", dataset_id)
     if rows is None:
-        return spark.createDataFrame([], "dataset_id bigint")
+        cleaned = _path(root, "cleaned")
+        if not _exists(spark, cleaned):
+            return spark.createDataFrame([], "dataset_id bigint")
+        rows = spark.read.parquet(cleaned).drop("version").where(F.lit(False))
     cols = [c for c in rows.columns if c != "dataset_id"]
     return rows.select(F.col("dataset_id").cast("long"), *cols)
 

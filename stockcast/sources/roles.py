@@ -51,9 +51,16 @@ def detect_roles(columns: list[str], overrides: dict[str, str] | None = None) ->
 
 
 def normalize_columns(df: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
-    """Rename the four role columns to date, store_id, item_id, sales; others pass through."""
+    """Rename the four role columns to date, store_id, item_id, sales; others pass through.
+
+    A column whose name a role column takes is kept as ``original_<name>``.
+    """
     roles = detect_roles(df.columns, overrides)
     by_col = {col: ROLE_OUTPUT_NAMES[role] for role, col in roles.items()}
     role_cols = [F.col(f"`{roles[r]}`").alias(ROLE_OUTPUT_NAMES[r]) for r in ROLE_ORDER]
-    others = [F.col(f"`{c}`") for c in df.columns if c not in by_col and c not in ROLE_OUTPUT_NAMES.values()]
+    kept = {c: f"original_{c}" if c in ROLE_OUTPUT_NAMES.values() else c for c in df.columns if c not in by_col}
+    clash = [new for c, new in kept.items() if new != c and new in df.columns]
+    if clash:
+        raise ValueError(f"column name already in use: {', '.join(clash)}")
+    others = [F.col(f"`{c}`").alias(new) for c, new in kept.items()]
     return df.select(*role_cols, *others)
