@@ -32,6 +32,10 @@ from stockcast.llm.word_hashing import distinct, mix, shingle_set
 
 _FLUSH = 1 << 21
 
+# Cells of the filter that goes to every task: 16 for each wanted key, at most 128 MB in all.
+_CELLS_PER_KEY = 16
+_MOST_CELLS = 1 << 30
+
 
 def _bucket_bits(df: DataFrame) -> int:
     """Buckets for packed values: at least four for each shuffle partition, so they grow with the input."""
@@ -269,11 +273,31 @@ def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 [batch.column("class"), pa.array(found, pa.list_(pa.int64()))], ["class", "shingles"]
             )
 
-    keyed = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    keyed = _maybe_wanted(texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), wanted, "text_key")
     one = keyed.join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
     return one.select("class", "text").dropDuplicates(["class"]).mapInArrow(read, "class long, shingles array<long>")
 
 
+def _maybe_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may be among those of ``wanted``: all that are, and few others.
+
+    A bitmap of hashed keys drops most other rows before they are shuffled.
+    Its size has a fixed limit; with very many keys it lets more rows pass.
+    """
+    cells = min(_MOST_CELLS, _CELLS_PER_KEY * max(1, wanted.count()))
+    cell = F.pmod(F.col(key), F.lit(cells)) + 1
+    bitmaps = wanted.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")
+    )
+    place = F.bitmap_bit_position(cell)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.join(
+        F.broadcast(bitmaps),
+        (F.bitmap_bucket_number(cell) == F.col("part")) & (F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1),
+        "left_semi",
+    )
+
+
 def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Components after more links."""
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))

@@ -4,7 +4,7 @@ import random
 import re
 
 from stockcast.llm.components import connected_components
-from stockcast.llm.jaccard_join import similar_documents
+from stockcast.llm.jaccard_join import _maybe_wanted, similar_documents
 
 
 def brute_force(rows):
@@ -88,3 +88,12 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, j) for j in range(200, 260)] + [(3, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {i: 100 for i in range(101, 161)} | {j: 7 for j in range(200, 260)}
+
+
+def test_filter_before_the_shuffle_keeps_every_wanted_key(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("xxhash64(id) as key", "id")
+    wanted = rows.where("id % 40 = 0").select("key")
+    passed = {r.id for r in _maybe_wanted(rows, wanted, "key").collect()}
+    assert {i for i in range(-20_000, 20_000) if i % 40 == 0} <= passed
+    assert len(passed) < 6_000
+    assert _maybe_wanted(rows, wanted.limit(0), "key").count() == 0
