@@ -68,10 +68,10 @@ def iqr_outlier_count(raw: DataFrame, sales_col: str = "sales", approximate: boo
     """q1, q3 and the count of readable sales strictly outside the 1.5 IQR fences."""
     values = parse_raw(raw, date_col=None, sales_col=sales_col).select("_sales_num").where(F.col("_sales_num").isNotNull())
     fences = outlier_fences(values, approximate=approximate)
-    counted = values.crossJoin(F.broadcast(fences)).agg(
-        F.count_if(is_outlier(F.col("_sales_num"))).cast("long").alias("outliers")
+    return values.crossJoin(F.broadcast(fences)).agg(
+        F.first("q1").alias("q1"), F.first("q3").alias("q3"),
+        F.count_if(is_outlier(F.col("_sales_num"))).cast("long").alias("outliers"),
     )
-    return fences.crossJoin(counted).select("q1", "q3", "outliers")
 
 
 def quality_counts(raw: DataFrame, date_col: str = "date", sales_col: str = "sales") -> DataFrame:
@@ -158,6 +158,8 @@ def profile_from_groups(groups: DataFrame, raw_columns: list[str], date_col: str
         F.coalesce(F.sum("_extra"), F.lit(0)).cast("long").alias("duplicate_rows"),
         weighted(F.col("_date_state") == "invalid").alias("invalid_dates"),
         weighted(s < 0).alias("negative_sales"),
+        weighted(s == 0).alias("zero_sales"),
+        weighted(s.isNotNull()).alias("readable_sales"),
         weighted(
             (F.col("q3") != F.col("q1"))
             & ((s < F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) | (s > F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))

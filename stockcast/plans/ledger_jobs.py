@@ -14,8 +14,13 @@ from stockcast.streaming.ledger_stream import start_stock_ledger_stream, write_c
 
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock after every sale event of each series with the plan at that stock."""
-    return lg.stock_ledger(read_table(spark, data_dir, "sale_events"), stats(spark, data_dir))
+    """Stock after every sale event of each series with the plan at that stock.
+
+    Events that cannot be applied are written to the quarantine of the run's ledger folder.
+    """
+    events, s = read_table(spark, data_dir, "sale_events"), stats(spark, data_dir, reuse=True)
+    lg.ledger_quarantine(events, s).write.parquet(os.path.join(new_store_root(spark, "ledger"), "quarantine"))
+    return lg.stock_ledger(events, s)
 
 
 def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:

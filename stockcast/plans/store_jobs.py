@@ -74,6 +74,18 @@ def dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.dataset_versions(spark, root)
 
 
+def dataset_flagged_rows(spark: SparkSession, data_dir: str, dataset_id: int = 1) -> DataFrame:
+    """The quarantine saved with a dataset version (both uploads saved first)."""
+    return ds.load_flagged_rows(spark, _two_versions(spark, data_dir), dataset_id)
+
+
+def dataset_profile(spark: SparkSession, data_dir: str, dataset_id: int = 1) -> DataFrame:
+    """The profile, quality score and cleaning log saved with a dataset version (the sales upload saved first)."""
+    root = new_store_root(spark, "store")
+    ingest_sales(spark, data_dir, root)
+    return ds.load_profile(spark, root, dataset_id)
+
+
 def saved_features(spark: SparkSession, root: str, dataset_id: int) -> DataFrame:
     """Feature table of a dataset's current version, built once and reused from the store."""
     current = ds.current_versions(spark, root).where(F.col("dataset_id") == int(dataset_id)).first()["version"]

@@ -23,6 +23,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockcast.config import QUALITY_WEIGHTS
+from stockcast.functions.numeric import round_even
 from stockcast.operators import clean as cl
 from stockcast.operators import profile as pr
 from stockcast.sources.roles import detect_roles, normalize_columns
@@ -33,6 +35,17 @@ MANIFEST_SCHEMA = (
     "n_items bigint, roles map<string,string>, created_at timestamp"
 )
 
+PROFILE_SCHEMA = (
+    "dataset_id bigint, total_records bigint, "
+    "column_profiles array<struct<column_name:string,data_type:string,null_count:bigint>>, duplicate_rows bigint, "
+    "unique_stores bigint, unique_products bigint, invalid_dates bigint, date_start date, date_end date, "
+    "negative_sales bigint, zero_sales_percentage double, outliers bigint, quality_score int, "
+    "deductions struct<missing_values:double,duplicate_rows:double,invalid_dates:double,negative_sales:double,outliers:double>, "
+    "transformation_log array<struct<step_no:int,step:string,count:bigint>>"
+)
+# What staging adds to the columns of an upload.
+_STAGED = ("_sales_num", "_date", "_date_state", "_copies", "_kept", "_extra", "dataset_id", "version")
+
 
 class EmptyUploadError(ValueError):
     """The upload has no rows."""
@@ -151,11 +164,16 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, dataset_id: int, sour
     return manifests(spark, root).where(F.col("version") == version)
 
 
+def _current_version(spark: SparkSession, root: str, dataset_id: int) -> str | None:
+    row = current_versions(spark, root).where(F.col("dataset_id") == int(dataset_id)).first()
+    return row["version"] if row else None
+
+
 def _version_rows(spark: SparkSession, root: str, table: str, dataset_id: int):
-    cur = current_versions(spark, root).where(F.col("dataset_id") == int(dataset_id)).select("version").collect()
-    if not cur:
+    version = _current_version(spark, root, dataset_id)
+    if version is None:
         return None
-    return _read_partition(spark, _path(root, table), dataset_id, cur[0]["version"]).drop("version")
+    return _read_partition(spark, _path(root, table), dataset_id, version).drop("version")
 
 
 def load_dataset_version(spark: SparkSession, root: str, dataset_id: int) -> DataFrame:
@@ -173,8 +191,53 @@ def load_dataset_version(spark: SparkSession, root: str, dataset_id: int) -> Dat
     return rows.select(F.col("dataset_id").cast("long"), *cols)
 
 
-def load_flagged_rows(spark: SparkSession, root: str, dataset_id: int):
-    return _version_rows(spark, root, "flagged", dataset_id)
+def load_flagged_rows(spark: SparkSession, root: str, dataset_id: int) -> DataFrame:
+    """Quarantined rows of the current version of ``dataset_id`` as received, each with its issue.
+
+    An unknown id, or a version without flagged rows, gives no rows.
+    """
+    version = _current_version(spark, root, dataset_id)
+    flagged, staging = _path(root, "flagged"), _path(root, "staging")
+    if version and _exists(spark, _path(flagged, f"dataset_id={int(dataset_id)}", f"version={version}")):
+        rows = _read_partition(spark, flagged, dataset_id, version).drop("version")
+        return rows.select(F.col("dataset_id").cast("long"), *[c for c in rows.columns if c != "dataset_id"])
+    if not _exists(spark, staging):
+        return spark.createDataFrame([], "dataset_id bigint, issue string")
+    uploads = _read_partition(spark, staging, dataset_id, version) if version else spark.read.parquet(staging)
+    columns = [c for c in uploads.columns if c not in _STAGED]
+    return uploads.where(F.lit(False)).select(
+        F.col("dataset_id").cast("long"), *columns, F.lit(None).cast("string").alias("issue")
+    )
+
+
+def load_profile(spark: SparkSession, root: str, dataset_id: int) -> DataFrame:
+    """One row with the profile, quality score and cleaning log saved with the current version of ``dataset_id``.
+
+    Reads only the small tables written at ingest; an unknown id gives no row.
+    """
+    version = _current_version(spark, root, dataset_id)
+    if version is None:
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    row = spark.read.parquet(_path(root, "_profile_row", f"version={version}"))
+    upload = _read_partition(spark, _path(root, "staging"), dataset_id, version).columns
+    place = F.array_position(F.array(*[F.lit(c) for c in upload if c not in _STAGED]), F.col("column_name"))
+    columns = _read_partition(spark, _path(root, "profile"), dataset_id, version).agg(
+        F.sort_array(F.collect_list(F.struct(place.alias("place"), "column_name", "data_type", "null_count"))).alias("_c")
+    ).select(F.transform("_c", lambda c: c.dropFields("place")).alias("column_profiles"))
+    steps = _read_partition(spark, _path(root, "log"), dataset_id, version).agg(
+        F.sort_array(F.collect_list(F.struct("step_no", "step", "count"))).alias("transformation_log")
+    )
+    quality = pr.quality_from_counts(row).select(
+        F.col("score").alias("quality_score"), F.struct(*[name for name, _ in QUALITY_WEIGHTS]).alias("deductions")
+    )
+    readable = F.col("readable_sales")
+    zeros = F.when(readable == 0, F.lit(0.0)).otherwise(round_even(100.0 * F.col("zero_sales") / readable, 2))
+    return row.crossJoin(columns).crossJoin(quality).crossJoin(steps).select(
+        F.lit(int(dataset_id)).cast("long").alias("dataset_id"), F.col("n").alias("total_records"), "column_profiles",
+        "duplicate_rows", F.col("n_stores").alias("unique_stores"), F.col("n_items").alias("unique_products"),
+        "invalid_dates", "date_start", "date_end", "negative_sales", zeros.alias("zero_sales_percentage"), "outliers",
+        "quality_score", "deductions", "transformation_log",
+    )
 
 
 def load_transformation_log(spark: SparkSession, root: str, dataset_id: int):

@@ -105,3 +105,45 @@ def test_run_metrics_export_is_one_header_csv(spark, small_dir):
         lines = fh.read().splitlines()
     assert lines[0].split(",") == export.columns
     assert len(lines) - 1 == export.count()
+
+
+def test_quarantine_and_profile_read_back(spark, odd_dir):
+    from stockcast.operators import clean as cl
+    from stockcast.operators import profile as pr
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert ds.load_flagged_rows(spark, root, 1).count() == 0 and ds.load_profile(spark, root, 1).count() == 0
+    raw = spark.read.parquet(os.path.join(odd_dir, "sales_raw.parquet"))
+    version = ds.ingest(spark, raw, root, 1, "sales_raw").first()
+    flagged = ds.load_flagged_rows(spark, root, 1)
+    assert flagged.columns == ["dataset_id", *raw.columns, "issue"]
+    expected = cl.flagged_rows(cl.tag_issues(raw), raw.columns)
+    assert flagged.count() == version.flagged_rows == expected.count()
+    assert flagged.drop("dataset_id").exceptAll(expected).count() == 0
+    unknown = ds.load_flagged_rows(spark, root, 99)
+    assert unknown.columns == flagged.columns and unknown.count() == 0
+
+    loaded = ds.load_profile(spark, root, 1)
+    row, sales = loaded.first(), pr.sales_profile(raw).first()
+    assert (row.total_records, row.quality_score) == (raw.count(), version.quality_score)
+    assert [c.column_name for c in row.column_profiles] == raw.columns
+    assert (row.negative_sales, row.zero_sales_percentage) == (sales.negative_sales, sales.zero_sales_percentage)
+    assert row.outliers == pr.iqr_outlier_count(raw).first().outliers
+    assert [s.step_no for s in row.transformation_log] == [1, 2, 3, 4, 5, 6]
+    assert loaded.columns == ds.load_profile(spark, root, 99).columns
+
+
+def test_registered_runs_are_listed_newest_first(spark):
+    from stockcast.operators import model as md
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert md.run_list(md.registered_runs(spark, root)).count() == 0
+    # run rows made up for the test; the second has no errors
+    rows = spark.sql("""select * from values (1L, timestamp'2024-01-01 00:00:00', 2.5D), (2L, timestamp'2024-01-02 00:00:00', null),
+        (3L, timestamp'2024-01-01 00:00:00', 1.5D) as t(run_id, trained_at, mae)""")
+    error = F.when(F.col("mae").isNotNull(), F.struct("mae", F.col("mae").alias("rmse"), F.col("mae").alias("wape")))
+    runs = rows.select("run_id", "trained_at", F.lit(1).alias("dataset_id"), F.lit("a").alias("algorithm"),
+                       F.lit("Validated").alias("status"), F.lit(14).alias("horizon"),
+                       error.alias("val_metrics"), error.alias("test_metrics"))
+    assert [(r.position, r.run_id, r.test_mae) for r in md.run_list(runs).orderBy("position").collect()] == [
+        (1, 2, None), (2, 3, 1.5), (3, 1, 2.5)]
