@@ -63,17 +63,18 @@ def mix_sources(
     """What the mix takes of each row of ``docs (doc_id, text, source)``, in training order.
 
     Returns ``doc_id, text_key, size, source_size, target, taken, takes,
-    position``.  ``takes`` has one ``(position, words)`` for each time the run
-    reads the document, ``words`` counted from its start; positions run from 0
-    to 1.  ``drifts`` says, by place in ``weights``, how a source's weight
-    moves: -0.5 falls from 1.5 to 0.5 of its mean, 0 stays, 0.5 rises.
+    position``.  ``takes`` has one position for each time the run reads the
+    document, always as a whole; positions run from 0 to 1.  ``drifts`` says,
+    by place in ``weights``, how a source's weight moves: -0.5 falls from 1.5
+    to 0.5 of its mean, 0 stays, 0.5 rises.
 
     Within a source documents stand in the order of a hash of their id and
-    text, so runs agree.  The stream repeats until the target is met to the
-    word: only the last document of a source is read in part.  Texts without
-    words (NULL and empty too) have size 0 and are never taken.  A source's
-    order is split into stretches of about ``rows_per_stretch`` rows, totalled
-    and joined again, so no task holds a whole source.
+    text, so runs agree.  The stream repeats until it reaches the target; the
+    document that crosses it is taken if the source then ends nearer the target
+    than without it, or as near.  Texts without words (NULL and empty too) have
+    size 0 and are never taken.  A source's order is split into stretches of
+    about ``rows_per_stretch`` rows, totalled and joined again, so no task holds
+    a whole source.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     sized = saved(
@@ -110,16 +111,15 @@ def mix_sources(
 
     def take(epoch: int) -> Column:
         start = F.col("start") + F.col("source_size") * epoch
-        words = F.greatest(F.lit(0), F.least(start + F.col("size"), demand) - start)
-        return F.struct(_time_of_demand(F.least(F.try_divide(start, demand), F.lit(1.0)), drift).alias("position"), words.alias("words"))
+        nearer = (F.col("size") > 0) & (2 * start + F.col("size") <= 2 * demand)
+        return F.when(nearer, _time_of_demand(F.try_divide(start, demand), drift))
 
-    takes = F.filter(F.array(*(take(e) for e in range(most_repeats))), lambda t: t["words"] > 0)
+    takes = F.array_compact(F.array(*(take(e) for e in range(most_repeats))))
     return (
         streamed.withColumn("takes", takes)
         .select(
             "doc_id", "text_key", "size", "source_size", "target",
-            F.aggregate("takes", F.lit(0).cast("long"), lambda s, t: s + t["words"]).alias("taken"),
-            "takes", F.get("takes", F.lit(0))["position"].alias("position"),
+            (F.size("takes") * F.col("size")).alias("taken"), "takes", F.get("takes", F.lit(0)).alias("position"),
         )
         .orderBy(F.col("position").asc_nulls_last(), "text_key", "doc_id")
     )
@@ -128,12 +128,11 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as the run reads them: once for each take, sorted by position.
 
-    A document read in part keeps its first words; ``n_chars``, if present,
-    follows the text.  All columns of ``docs`` stay and no other is added.
+    Texts stay whole.  All columns of ``docs`` stay and no other is added.
     """
     plan = mix_sources(docs, **options).where("taken > 0")
-    takes = plan.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("takes")).alias("takes"), F.first("size").alias("size"))
-    takes = takes.toDF("_mix_id", "_mix_key", "_mix_takes", "_mix_size")
+    takes = plan.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("takes")).alias("takes"))
+    takes = takes.toDF("_mix_id", "_mix_key", "_mix_takes")
     text_key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
     same = Window.partitionBy("doc_id", "_mix_text").orderBy(F.lit(0))
     rows = docs.withColumn("_mix_text", text_key).withColumn("_mix_row", F.row_number().over(same)).where("_mix_row = 1")
@@ -141,8 +140,4 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         rows.join(takes, F.col("doc_id").eqNullSafe(F.col("_mix_id")) & (F.col("_mix_text") == F.col("_mix_key")))
         .withColumn("_mix_take", F.explode("_mix_takes"))
     )
-    words = F.col("_mix_take.words")
-    ends = F.split("text", f"(?<=[^{SPACE}])(?=[{SPACE}])", (words + 1).cast("int"))
-    part = F.when(words >= F.col("_mix_size"), F.col("text")).otherwise(F.array_join(F.slice(ends, F.lit(1), words.cast("int")), ""))
-    columns = {"text": part} | ({"n_chars": F.length(part).cast("long")} if "n_chars" in docs.columns else {})
-    return read.orderBy("_mix_take.position", "_mix_text").select(*(columns[c].alias(c) if c in columns else c for c in docs.columns))
+    return read.orderBy("_mix_take", "_mix_text").select(*docs.columns)

@@ -73,13 +73,27 @@ def test_mixing_meets_targets(spark):
         left -= sum(3 * sizes[s] for s in full)
         open_sources -= full or open_sources
     assert sorted({(r.source_size, round(r.target, 6)) for r in got}) == sorted({(sizes[s], round(target[s], 6)) for s in names})
-    assert abs(sum(r.taken for r in got) - sum(sizes.values())) <= len(names)
+    for s in names:  # whole documents only, of at most 40 words: each source ends within half of one
+        own = [r for r in got if (r.source_size, round(r.target, 6)) == (sizes[s], round(target[s], 6))]
+        assert all(r.taken % r.size == 0 for r in own if r.size)
+        assert abs(sum(r.taken for r in own) - target[s]) <= 20.5
     assert got == source_mixing.mix_sources(docs, rows_per_stretch=10).collect()
     read = source_mixing.mixed_documents(docs)
     assert read.columns == docs.columns
     assert sum(len(r.text.split()) for r in read.collect()) == sum(r.taken for r in got)
 
 
+@pytest.mark.parametrize(("other_words", "times"), [(1200, 1), (400, 0)])
+def test_mixing_keeps_texts_whole(spark, other_words, times):
+    # The target of "a" is a third of all words, 733 or 467: nearer to its only text's 1,000 words, or to none.
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("long", 1000), 1, "a"), (2, text("other", other_words), 2, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, source string")
+    read = source_mixing.mixed_documents(docs, weights=(1, 2), drifts=(0.0, 0.0)).collect()
+    assert {tuple(r) for r in read} <= set(rows)
+    assert [r.doc_id for r in read].count(1) == times
+
+
 def test_no_sources(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert source_mixing.mix_sources(docs).collect() == []
