@@ -30,13 +30,14 @@ def without_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows that agree in ``doc_id`` and text count as one document; a document
-    without a ``doc_id`` goes only if such a copy stays.
+    Rows that agree in ``doc_id`` and text count as one document.  Different
+    texts that share a ``doc_id``, or have none, are told apart by their text.
     """
-    parts = jaccard_join.similar_documents(docs)
-    gone = parts.where("component_id <> doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    kept = docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
+    parts = jaccard_join.similar_texts(docs)
+    gone = parts.where("not is_first").select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_text")).distinct()
+    keyed = docs.withColumn("_text", F.xxhash64(F.col("text").cast("string")))
+    kept = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")) & (F.col("_text") == F.col("_gone_text")), "left_anti")
+    same = Window.partitionBy("doc_id", "_text").orderBy(F.lit(0))
     return kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
 
 

@@ -370,7 +370,12 @@ def _halved(bitmap: np.ndarray) -> np.ndarray:
     return bitmap[:half] ^ bitmap[half:]
 
 
-def similar_documents(
+def similar_documents(docs: DataFrame, **options) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for each row of ``docs``; see :func:`similar_texts`."""
+    return similar_texts(docs, **options).select("doc_id", "n_shingles", "component_id")
+
+
+def similar_texts(
     docs: DataFrame,
     width: int = 5,
     percent: int = 80,
@@ -378,7 +383,7 @@ def similar_documents(
     frequent_keys: int = 1_000_000,
     long_list: int = 64,
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for each row of ``docs (doc_id, text)``.
+    """``(doc_id, text_key, n_shingles, component_id, is_first)`` for each row of ``docs (doc_id, text)``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Texts
     without words (NULL and empty ones too) have no shingles and link with
@@ -387,6 +392,10 @@ def similar_documents(
     ``doc_id`` never names a component unless nothing else can.  Other columns
     of ``docs`` are not read.
 
+    ``text_key`` is the ``xxhash64`` of the text.  ``is_first`` holds for one
+    ``(doc_id, text_key)`` of each component, the smallest with NULL ids last,
+    and for every text without words.
+
     ``frequent_keys`` bounds the table of most frequent shingles that reaches
     every task (16 bytes each).  It only orders the shingles: any order finds
     all links, a better one finds them with fewer comparisons.
@@ -426,10 +435,14 @@ def similar_documents(
     )
     roots = _joined(roots, _verified(left, classes, texts, width, percent))
 
-    labelled = profiles.select("doc_id", "n_shingles", "class").join(
+    labelled = profiles.select("doc_id", "text_key", "n_shingles", "class").join(
         roots.select(F.col("node").alias("class"), "root"), "class", "left"
-    ).select("doc_id", "n_shingles", F.coalesce("root", "class").alias("comp"))
-    least = labelled.where("comp is not null").groupBy("comp").agg(F.min("doc_id").alias("least"))
+    ).select("doc_id", "text_key", "n_shingles", F.coalesce("root", "class").alias("comp"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    least = labelled.where("comp is not null").groupBy("comp").agg(F.min(row).alias("least"))
+    alone = F.col("comp").isNull()
     return labelled.join(least, "comp", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("comp").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id")
+        "doc_id", "text_key", "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        (alone | row.eqNullSafe(F.col("least"))).alias("is_first"),
     )

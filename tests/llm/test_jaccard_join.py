@@ -3,6 +3,7 @@
 import random
 import re
 
+from corpus_pipeline import without_near_duplicates
 from stockcast.llm.components import connected_components
 from stockcast.llm.jaccard_join import _maybe_wanted, similar_documents
 
@@ -97,3 +98,13 @@ def test_filter_before_the_shuffle_keeps_every_wanted_key(spark):
     assert {i for i in range(-20_000, 20_000) if i % 40 == 0} <= passed
     assert len(passed) < 6_000
     assert _maybe_wanted(rows, wanted.limit(0), "key").count() == 0
+
+
+def test_one_text_of_each_group_stays_whatever_its_id(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, words("a")), (2, words("a") + " more"), (2, words("b")), (3, words("c")), (3, words("c") + " more"),
+            (None, words("d")), (None, words("d") + " more"), (4, words("e")), (4, words("e")), (5, ""), (6, None)]
+    got = without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    texts = [r.text for r in got]
+    assert sorted((t or "").split(" ")[0] for t in texts) == ["", "", "a0", "b0", "c0", "d0", "e0"]
+    assert {(1, words("a")), (2, words("b")), (4, words("e")), (5, ""), (6, None)} <= {tuple(r) for r in got}
