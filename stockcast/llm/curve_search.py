@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.llm.exact_search import best, usable
@@ -71,7 +71,7 @@ def nearest_by_curves(
     """``(query_id, rank, vec_id, score)``: for each query about its ``k`` items of largest cosine.
 
     Both inputs hold ``(vec_id long, vector array<number>)``.  ``reach`` is the
-    share of all items that a query looks through on each side of each curve:
+    share of items of its length that a query looks through on each side of each curve:
     vectors without any structure need a fixed share for a fixed recall,
     clustered ones much less.  Ties go to the smaller ``vec_id``; an item with
     the query's own ``vec_id`` is never found.  Only vectors of one length are
@@ -95,25 +95,33 @@ def nearest_by_curves(
     indexed = saved(_on_curves(first_copies(ready(items), k + 1), curves), "curve-positions")
     asked = saved(_on_curves(first_copies(asked_rows, 1), curves), "curve-queries")
 
-    count = indexed.count()
-    stretches = min(_MOST_STRETCHES, max(1, math.ceil(count / stretch_rows)))
-    parts = max(1, math.ceil(count / stretches / 16_384))
-    side = math.ceil(reach * stretches)
+    # Each vector length has curves of its own, cut by the number of its vectors.
+    stretches = F.least(F.lit(_MOST_STRETCHES), F.ceil(F.col("count") / stretch_rows)).cast("int")
+    sizes = saved(
+        indexed.groupBy("width").count().select("width", "count", stretches.alias("stretches")), "vector-lengths"
+    ).select("width", "stretches", F.ceil(F.col("count") / F.col("stretches") / 16_384).alias("parts"))
     on_curve = lambda rows: rows.select("vec_id", "vector", "width", "content", F.posexplode("keys").alias("curve", "key"))
-    shares = F.array(*(F.lit(i / stretches) for i in range(1, stretches))) if stretches > 1 else None
-    cuts = F.percentile_approx("key", shares, 20_000) if stretches > 1 else F.array().cast("array<long>")
+
+    def cuts(n: int) -> Column:
+        shares = F.array(*(F.lit(i / n) for i in range(1, n)))
+        return F.percentile_approx(F.when(F.col("stretches") == n, F.col("key")), shares, 20_000)
+
+    several = [row[0] for row in sizes.where("stretches > 1").select("stretches").distinct().collect()]
     borders = saved(
-        indexed.select("width", F.posexplode("keys").alias("curve", "key")).groupBy("width", "curve").agg(cuts.alias("cuts")),
+        indexed.select("width", F.posexplode("keys").alias("curve", "key")).join(sizes, "width")
+        .groupBy("width", "curve", "stretches", "parts")
+        .agg(F.coalesce(*map(cuts, several), F.array().cast("array<long>")).alias("cuts")),
         "curve-borders",
     )
     stretch = F.size(F.filter("cuts", lambda c: c < F.col("key")))
+    side = F.ceil(reach * F.col("stretches")).cast("int")
     held = on_curve(indexed).join(borders, ["width", "curve"]).select(
-        "vec_id", "vector", "width", "curve", stretch.alias("stretch"), F.pmod("content", F.lit(parts)).alias("part")
+        "vec_id", "vector", "width", "curve", stretch.alias("stretch"), F.pmod("content", F.col("parts")).alias("part")
     )
-    around = F.explode(F.sequence(F.greatest(stretch - side, F.lit(0)), F.least(stretch + side, F.lit(stretches - 1))))
+    around = F.explode(F.sequence(F.greatest(stretch - side, F.lit(0)), F.least(stretch + side, F.col("stretches") - 1)))
     seen = on_curve(asked).join(borders, ["width", "curve"]).select(
-        "content", "vector", "width", "curve", around.alias("stretch")
-    ).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+        "content", "vector", "width", "curve", "parts", around.alias("stretch")
+    ).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
 
     def search(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
         out = {"content": [], "vec_id": [], "score": []}

@@ -134,6 +134,14 @@ def test_curves_find_the_nearest(spark):
     assert found >= 0.9 * total
 
 
+def test_few_vectors_of_another_length_are_searched_whole(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(size=12 if i >= 10 else 5)]) for i in range(1500)]
+    items = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = curve_search.nearest_by_curves(items.where("vec_id < 10"), items, k=9, curves=2, stretch_rows=30).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(i, j) for i in range(10) for j in range(10) if i != j}
+
+
 def made_up_text(rng, syllables):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(40))
 
