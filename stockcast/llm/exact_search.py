@@ -27,7 +27,7 @@ def integer_weights(vector: Column, scale: int = 64) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
 
 
-def _matrix(table: pa.Table, column: str, width: int) -> np.ndarray:
+def matrix(table: pa.Table, column: str, width: int) -> np.ndarray:
     """Rows of a list column as a matrix, short rows filled with 0."""
     lists = table[column].combine_chunks()
     lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
@@ -37,7 +37,7 @@ def _matrix(table: pa.Table, column: str, width: int) -> np.ndarray:
     return out
 
 
-def _width(*tables: pa.Table) -> int:
+def common_width(*tables: pa.Table) -> int:
     return max([0, *(int(n or 0) for t in tables for n in t["vector"].combine_chunks().value_lengths().to_pylist())])
 
 
@@ -66,12 +66,12 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int = 20, item_rows: in
 
     def search(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by("vec_id")
-        width = _width(asked, held)
-        weights = _matrix(held, "vector", width)
+        width = common_width(asked, held)
+        weights = matrix(held, "vector", width)
         postings = [(rows, weights[rows, t]) for t in range(width) for rows in [np.flatnonzero(weights[:, t])]]
         ids = held["vec_id"].to_numpy()
         out_query, out_item, out_score = [], [], []
-        for query, terms in zip(asked["vec_id"].to_numpy(), _matrix(asked, "vector", width), strict=True):
+        for query, terms in zip(asked["vec_id"].to_numpy(), matrix(asked, "vector", width), strict=True):
             scores = np.zeros(len(ids), dtype=np.int64)
             for t in np.flatnonzero(terms):
                 rows, weight = postings[t]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm import bpe, chat_format, curve_search, exact_search, jaccard_join, language_id, license_scan
+from stockcast.llm import bpe, chat_format, credential_scan, curve_search, exact_search, jaccard_join, language_id, license_scan
 from stockcast.llm import source_mixing, toxicity, training_shards
 from stockcast.sources.tables import read_table
 
@@ -93,3 +93,14 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as fixed-stride token records in training order."""
     return training_shards.training_shards(read_table(spark, data_dir, "documents"))
+
+
+def found_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document, with weak candidates that complete each other."""
+    found = credential_scan.find_credentials(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = credential_scan.written_out
+    return found.select(
+        "doc_id", *map(count, credential_scan.STRONG),
+        F.sha2(written(F.col("strong")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+    )
