@@ -28,7 +28,7 @@ _CACHED, _CACHED_LENGTH = 300_000, 100
 _SEPARATOR_SYMBOLS = regex.compile("[\x1c-\x1f]")
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = (chr(0x100 + i) for i in range(256))
@@ -47,7 +47,7 @@ class WordEndBpe:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.word_pattern = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.byte_character = _byte_characters()
+        self.byte_character = byte_characters()
 
         # Tokens are numbered in the order in which merging can make them: single characters first.
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]

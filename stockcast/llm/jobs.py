@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.llm import bpe, chat_format, credential_scan, curve_search, exact_search, jaccard_join, language_id, license_scan
-from stockcast.llm import source_mixing, toxicity, training_shards
+from stockcast.llm import source_mixing, token_alignment, toxicity, training_shards
 from stockcast.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -104,3 +104,8 @@ def found_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *map(count, credential_scan.STRONG),
         F.sha2(written(F.col("strong")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary overlap in every document."""
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"))
