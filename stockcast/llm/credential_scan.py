@@ -18,8 +18,8 @@ from stockcast.llm.storage import saved
 # Strings that are reported wherever they stand, and the least length that counts (of the value, for assign).
 STRONG = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
-    "access": (r"(AKIA[A-Z0-9]+)", 20),
-    "hex": (r"([0-9a-f]+)", 24),
+    "access": (r"(AKIA[A-Z0-9]{16,})", 20),
+    "hex": (r"([0-9a-f]{24,})", 24),
 }
 # Strings that need company: a bare signing key, a user or client name, an address to log in to.
 WEAK = {
@@ -28,6 +28,8 @@ WEAK = {
     "endpoint": (r"((?:https?|ftps?|ssh|amqps?|redis|mongodb|mysql|postgres(?:ql)?|jdbc:[a-z]{1,20})://[A-Za-z0-9_.~:/?#@!$&*+,;=%-]+)", 10),
 }
 KINDS = {**STRONG, **WEAK}
+# What every match of a kind contains; finding that first is much faster.
+ALWAYS = {"access": "AKIA", "endpoint": "://"}
 # What each kind is a part of, and which other parts a weak kind needs beside it.
 ROLE = {"assign": "secret", "hex": "secret", "key": "secret", "access": "identity", "account": "identity", "endpoint": "endpoint"}
 NEEDS = {"key": ["identity"], "account": ["secret"], "endpoint": ["identity", "secret"]}
@@ -45,7 +47,7 @@ def _matches(text: Column, kind: str) -> Column:
     )
     # split() gives one piece more than there are matches: the text after the last one.
     found = F.filter(found, lambda m: m["length"].isNotNull())
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<gap:int,length:int,long:boolean>>"))
+    return F.when(text.contains(ALWAYS.get(kind, "")) & text.rlike(pattern), found).otherwise(F.array().cast("array<struct<gap:int,length:int,long:boolean>>"))
 
 
 def _parts(rows: DataFrame) -> DataFrame:

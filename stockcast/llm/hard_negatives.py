@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.llm.exact_search import best, common_width, matrix
+from stockcast.llm.storage import saved
 
 _PAIRS = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
 
@@ -129,7 +130,8 @@ def hard_negatives(
     pairs = ranked(_blockwise(anchors, items, partners, item_rows, anchor_rows), ["anchor_id"], positives)
     # A repeated partner would find the same negatives again.
     own = pairs.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_set(F.struct("vec_id", "score")).alias("partners"))
-    found = _blockwise(anchors.join(own, "vec_id"), items, rivals, item_rows, anchor_rows)
+    paired = saved(anchors.join(own, "vec_id"), "anchors-with-partners")
+    found = _blockwise(paired, items, rivals, item_rows, anchor_rows)
     return ranked(found, ["anchor_id", "positive_id", "positive_score"], negatives).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )

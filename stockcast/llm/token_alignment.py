@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
@@ -29,6 +30,9 @@ from stockcast.llm.storage import saved
 # No token of either vocabulary spans a space between two words, so long texts are encoded in stretches.
 _SPLIT = regex.compile(r"(?<=[\p{L}\p{N}.,])(?= \p{L})")
 _STRETCH = 1 << 16
+# How the byte-level vocabulary splits a text into words, and characters that libraries of any age classify alike.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_NEWER = regex.compile("[^\u0000-\u024F]")
 _NO_TOKENS = np.empty(0, np.int32)
 
 _PIECE = "row long, doc_id long, piece int, pieces int, block long, a array<int>, b array<int>, a_own int, b_own int, a_start long, b_start long"
@@ -62,6 +66,9 @@ class TokenizerPair:
         names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size(with_added_tokens=True))]
         self.a_bytes = TokenBytes([bytes(byte[c] for c in n) if all(c in byte for c in n) else n.encode() for n in names])
         b = self.b
+        # The same vocabulary in a library that is several times faster, but knows newer letters.
+        ranks = {bytes(byte[c] for c in t): i for t, i in self.a.get_vocab(with_added_tokens=False).items() if all(c in byte for c in t)}
+        self.fast_a = tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b_bytes = TokenBytes(
             [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.vocab_size())]
         )
@@ -79,7 +86,9 @@ class TokenizerPair:
         for start, end in zip(cuts, [*cuts[1:], len(text)], strict=True):
             # B puts the space before a stretch itself.
             stretch = text[start + (start > 0) : end]
-            a.append(np.array(self.a.encode(" " + stretch, add_special_tokens=False).ids, np.int32))
+            spaced = " " + stretch
+            ids = self.a.encode(spaced, add_special_tokens=False).ids if _NEWER.search(stretch) else self.fast_a.encode_ordinary(spaced)
+            a.append(np.array(ids, np.int32))
             b.append(np.array(self.b.encode(stretch), np.int32))
         a, b = np.concatenate(a), np.concatenate(b)
         whole = (" " + text).encode()
