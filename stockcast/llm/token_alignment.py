@@ -33,9 +33,11 @@ _STRETCH = 1 << 16
 # How the byte-level vocabulary splits a text into words, and characters that libraries of any age classify alike.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEWER = regex.compile("[^\u0000-\u024F]")
-_NO_TOKENS = np.empty(0, np.int32)
+# Both vocabularies have fewer than 2 ** 16 ids.
+_ID = np.dtype("<u2")
+_NO_TOKENS = np.empty(0, _ID)
 
-_PIECE = "row long, doc_id long, piece int, pieces int, block long, a array<int>, b array<int>, a_own int, b_own int, a_start long, b_start long"
+_PIECE = "row long, doc_id long, piece int, pieces int, block long, a binary, b binary, a_own int, b_own int, a_start long, b_start long"
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -88,8 +90,8 @@ class TokenizerPair:
             stretch = text[start + (start > 0) : end]
             spaced = " " + stretch
             ids = self.a.encode(spaced, add_special_tokens=False).ids if _NEWER.search(stretch) else self.fast_a.encode_ordinary(spaced)
-            a.append(np.array(ids, np.int32))
-            b.append(np.array(self.b.encode(stretch), np.int32))
+            a.append(np.array(ids, _ID))
+            b.append(np.array(self.b.encode(stretch), _ID))
         a, b = np.concatenate(a), np.concatenate(b)
         whole = (" " + text).encode()
         same = self.a_bytes.joined(a) == whole and self.b_bytes.joined(b) == whole
@@ -129,7 +131,7 @@ class Piece:
     """A stretch of a text's merge: the ends it owns and one more token of each side, which may reach into it."""
 
     def __init__(self, row: dict, tokens: TokenizerPair) -> None:
-        self.a, self.b = row["a"], row["b"]
+        self.a, self.b = np.frombuffer(row["a"], _ID), np.frombuffer(row["b"], _ID)
         a_ends = row["a_start"] + np.cumsum(tokens.a_bytes.length[self.a])
         b_ends = row["b_start"] + np.cumsum(tokens.b_bytes.length[self.b])
         self.a_ends, self.b_ends = a_ends[: row["a_own"]], b_ends[: row["b_own"]]
@@ -199,12 +201,12 @@ def _cut(text: str, tokens: TokenizerPair, work: int) -> list[dict]:
     """A text's tokens as rows of equal work for ``Piece``; a text without tokens is one empty row."""
     a, b = tokens.encode(text)
     if not len(a):
-        return [{"piece": 0, "pieces": 1, "a": a, "b": b, "a_own": 0, "b_own": 0, "a_start": 0, "b_start": 0}]
+        return [{"piece": 0, "pieces": 1, "a": b"", "b": b"", "a_own": 0, "b_own": 0, "a_start": 0, "b_start": 0}]
     a_ends, b_ends = np.cumsum(tokens.a_bytes.length[a]), np.cumsum(tokens.b_bytes.length[b])
     in_a, in_b = merge_borders(a_ends, b_ends, work)
     return [
         {
-            "piece": k, "pieces": len(in_a) - 1, "a": a[i : i_end + 1], "b": b[j : j_end + 1], "a_own": i_end - i, "b_own": j_end - j,
+            "piece": k, "pieces": len(in_a) - 1, "a": a[i : i_end + 1].tobytes(), "b": b[j : j_end + 1].tobytes(), "a_own": i_end - i, "b_own": j_end - j,
             "a_start": a_ends[i - 1] if i else 0, "b_start": b_ends[j - 1] if j else 0,
         }
         for k, (i, i_end, j, j_end) in enumerate(zip(in_a[:-1], in_a[1:], in_b[:-1], in_b[1:], strict=True))
@@ -215,14 +217,7 @@ def _table(rows: list[dict], schema: pa.Schema) -> pa.Table:
     return pa.table({f.name: pa.array([r[f.name] for r in rows], f.type) for f in schema}, schema)
 
 
-def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
-    """Rows with their token lists as arrays."""
-    lists = {c: table[c] for c in ("a", "b")}
-    for i, row in enumerate(table.drop_columns(["a", "b"]).to_pylist()):
-        yield row | {c: column[i].values.to_numpy() for c, column in lists.items()}
-
-
-def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None = None, work: int = 1 << 16, block: int = 1 << 23) -> DataFrame:
+def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None = None, work: int = 1 << 16, block: int = 1 << 21) -> DataFrame:
     """How the tokens of two tokenizers overlap in every row of ``docs (doc_id, text)``.
 
     A encodes a space and the text with ``a_file`` (byte-level; default
@@ -251,24 +246,20 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
     for file in files:
         spark.sparkContext.addFile(file)
     names = tuple(map(os.path.basename, files))
-    ints = pa.list_(pa.int32())
-    types = {"long": pa.int64(), "int": pa.int32(), "array<int>": ints}
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     piece_schema = pa.schema([(c.split()[0], types[c.split()[1]]) for c in _PIECE.split(", ")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, number, held = _load(names), TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            out, size = [], 0
+            out = []
             for row, doc_id, text in zip(*(batch.column(i) for i in range(3)), strict=True):
                 for piece in _cut(text.as_py() or "", tokens, work):
-                    size += len(piece["a"]) + len(piece["b"])
-                    held += len(piece["a"]) + len(piece["b"])
                     out.append(piece | {"row": row.as_py(), "doc_id": doc_id.as_py(), "block": number})
+                    held += piece["a_own"] + piece["b_own"]
                     if held >= block:
-                        number, held = number + 1, 0
-                if size >= block:
-                    yield from _table(out, piece_schema).to_batches()
-                    out, size = [], 0
+                        yield from _table(out, piece_schema).to_batches()
+                        out, number, held = [], number + 1, 0
             yield from _table(out, piece_schema).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +271,7 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
 
         number, links, held = -1, [], 0
         for batch in batches:
-            for row in _rows(batch):
+            for row in batch.to_pylist():
                 if links and (row["block"] != number or held >= block):
                     yield counted(number, links)
                     links, held = [], 0
@@ -294,7 +285,7 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
         pairs = pairs.sort_by("link")
         known, total, is_best = (pairs[c].to_numpy() for c in ("link", "count", "is_best"))
         out = []
-        for row in _rows(pieces):
+        for row in pieces.to_pylist():
             piece = Piece(row, tokens)
             at = np.searchsorted(known, piece.links())
             groups, parts = piece.groups()
