@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcast.llm.copies import joined_on, one_of_each, with_text_key
 from stockcast.llm.storage import saved
 
 SPACE = r"\x20\x09-\x0D"
@@ -38,8 +39,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most_re
     return (
         sizes.select("source", "source_size", weight.alias("weight"), (F.col("source_size") * most_repeats).alias("limit"))
         .withColumn("bearing", bearing)
+        .withColumn("place", F.row_number().over(order))
         .withColumn("level", (F.sum("source_size").over(everything) - full) / left)
-        .withColumn("level", F.min(F.when(F.col("level") <= F.col("bearing"), F.struct("bearing", "level"))).over(everything)["level"])
+        .withColumn("level", F.min(F.when(F.col("level") <= F.col("bearing"), F.struct("place", "level"))).over(everything)["level"])
         .select(
             "source", "source_size", "weight",
             F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target"),
@@ -62,7 +64,7 @@ def mix_sources(
 ) -> DataFrame:
     """What the mix takes of each row of ``docs (doc_id, text, source)``, in training order.
 
-    Returns ``doc_id, text_key, size, source_size, target, taken, takes,
+    Returns ``doc_id, source, text_key, size, source_size, target, taken, takes,
     position``.  ``takes`` has one position for each time the run reads the
     document, always as a whole; positions run from 0 to 1.  ``drifts`` says,
     by place in ``weights``, how a source's weight moves: -0.5 falls from 1.5
@@ -79,7 +81,7 @@ def mix_sources(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     sized = saved(
         docs.select(
-            "doc_id", "source", F.xxhash64(text).alias("text_key"), F.xxhash64("doc_id", text).alias("order_key"),
+            "doc_id", "source", F.xxhash64(F.col("text").cast("string")).alias("text_key"), F.xxhash64("doc_id", text).alias("order_key"),
             F.regexp_count(text, F.lit(f"[^{SPACE}]+")).cast("long").alias("size"),
         ),
         "sized-documents",
@@ -118,7 +120,7 @@ def mix_sources(
     return (
         streamed.withColumn("takes", takes)
         .select(
-            "doc_id", "text_key", "size", "source_size", "target",
+            "doc_id", "source", "text_key", "size", "source_size", "target",
             (F.size("takes") * F.col("size")).alias("taken"), "takes", F.get("takes", F.lit(0)).alias("position"),
         )
         .orderBy(F.col("position").asc_nulls_last(), "text_key", "doc_id")
@@ -128,16 +130,11 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as the run reads them: once for each take, sorted by position.
 
-    Texts stay whole.  All columns of ``docs`` stay and no other is added.
+    Texts stay whole.  All columns of ``docs`` stay and no other is added.  Of
+    rows that agree in id, source and text, one stands for all.
     """
+    keys = ["doc_id", "source", "text_key"]
     plan = mix_sources(docs, **options).where("taken > 0")
-    takes = plan.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("takes")).alias("takes"))
-    takes = takes.toDF("_mix_id", "_mix_key", "_mix_takes")
-    text_key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    same = Window.partitionBy("doc_id", "_mix_text").orderBy(F.lit(0))
-    rows = docs.withColumn("_mix_text", text_key).withColumn("_mix_row", F.row_number().over(same)).where("_mix_row = 1")
-    read = (
-        rows.join(takes, F.col("doc_id").eqNullSafe(F.col("_mix_id")) & (F.col("_mix_text") == F.col("_mix_key")))
-        .withColumn("_mix_take", F.explode("_mix_takes"))
-    )
-    return read.orderBy("_mix_take", "_mix_text").select(*docs.columns)
+    takes = saved(plan.select(*keys, F.explode("takes").alias("take")), "document-takes")
+    rows = one_of_each(with_text_key(docs, "doc_id", "source"), keys)
+    return joined_on(rows, takes, keys, "inner").orderBy("take", "text_key").select("doc.*")

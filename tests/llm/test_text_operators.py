@@ -94,6 +94,22 @@ def test_mixing_keeps_texts_whole(spark, other_words, times):
     assert [r.doc_id for r in read].count(1) == times
 
 
+@pytest.mark.parametrize("sizes", [[100, 200], [100, 200, 400], [100, 200, 300, 100], [0, 0], [5]])
+def test_targets_share_all_words_when_sources_bear_the_same(spark, sizes):
+    rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+    targets = [r.target for r in source_mixing.source_targets(rows).collect()]
+    assert sum(targets) == pytest.approx(sum(sizes))
+    assert all(t <= 3 * n for t, n in zip(sorted(targets), sorted(sizes)))
+
+
+def test_rows_that_share_id_and_text_keep_their_source(spark):
+    rows = [(1, "a b c", "x"), (1, "a b c", "y"), (1, "a b c", "y"), (None, "d e f", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    read = source_mixing.mixed_documents(docs, weights=(1, 2), drifts=(0.0, 0.0)).collect()
+    takes = source_mixing.mix_sources(docs, weights=(1, 2), drifts=(0.0, 0.0)).collect()
+    assert sorted(r.source for r in read) == sorted(r.source for r in takes for _ in r.takes)
+
+
 def test_no_sources(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert source_mixing.mix_sources(docs).collect() == []
