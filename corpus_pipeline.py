@@ -7,10 +7,11 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.llm import bpe, jaccard_join, jobs, language_id, source_mixing, toxicity
+from stockcast.llm.copies import joined_on, one_of_each, with_text_key
 from stockcast.llm.storage import saved
 from stockcast.sources.tables import read_table
 
@@ -33,12 +34,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows that agree in ``doc_id`` and text count as one document.  Different
     texts that share a ``doc_id``, or have none, are told apart by their text.
     """
-    parts = jaccard_join.similar_texts(docs)
-    gone = parts.where("not is_first").select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_text")).distinct()
-    keyed = docs.withColumn("_text", F.xxhash64(F.col("text").cast("string")))
-    kept = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")) & (F.col("_text") == F.col("_gone_text")), "left_anti")
-    same = Window.partitionBy("doc_id", "_text").orderBy(F.lit(0))
-    return kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
+    keys = ["doc_id", "text_key"]
+    gone = saved(jaccard_join.similar_texts(docs).where("not is_first").select(*keys).distinct(), "texts-to-drop")
+    rows = with_text_key(docs, "doc_id")
+    return one_of_each(joined_on(rows, gone, keys, "left_anti"), keys).select("doc.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
