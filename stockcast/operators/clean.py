@@ -66,12 +66,15 @@ def parse_raw(raw: DataFrame, date_col: str | None = "date", sales_col: str | No
     return out
 
 
-def duplicate_key(raw_columns: list[str], sales_col: str = "sales", date_col: str = "date") -> list[Column]:
-    """What decides whether two rows are copies: all raw columns, sales and valid dates as parsed.
+def duplicate_key(raw: DataFrame, sales_col: str = "sales", date_col: str = "date") -> list[Column]:
+    """What decides whether two rows are copies: all raw columns, sales and valid date texts as parsed.
 
-    An invalid date counts as written; missing ones are alike.
+    An invalid date text counts as written; missing ones are alike.  A
+    timestamp counts with its time of day, which its parsed date lacks.
     """
-    others = [F.col(f"`{c}`") for c in raw_columns if c not in (sales_col, date_col)]
+    others = [F.col(f"`{c}`") for c in raw.columns if c not in (sales_col, date_col)]
+    if date_col in raw.columns and dict(raw.dtypes)[date_col] != "string":
+        return [*others, F.col("_sales_num"), F.col(date_col)]
     return [*others, F.col("_sales_num"), F.col("_date"), F.when(F.col("_date_state") == "invalid", F.col(date_col))]
 
 
@@ -83,10 +86,9 @@ def copy_groups(raw: DataFrame, sales_col: str = "sales", date_col: str = "date"
     only in spelling (``12`` and `` 12.0``) are copies too; the spelling that
     sorts first (NULL first) is the kept one.
     """
-    raw_columns = raw.columns
-    distinct = raw.groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     parsed = parse_raw(distinct, date_col, sales_col)
-    key = duplicate_key(raw_columns, sales_col, date_col)
+    key = duplicate_key(raw, sales_col, date_col)
     variant = Window.partitionBy(*key).orderBy(F.col(sales_col).asc_nulls_first(), F.col(date_col).asc_nulls_first())
     rank = F.row_number().over(variant)
     return parsed.select("*", (rank == 1).alias("_kept")).withColumn(

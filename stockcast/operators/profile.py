@@ -30,7 +30,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def duplicate_count(raw: DataFrame, sales_col: str = "sales", date_col: str = "date") -> DataFrame:
     """Rows repeating an earlier row (sales and dates compared as parsed, NULLs equal)."""
-    key = duplicate_key(raw.columns, sales_col, date_col)
+    key = duplicate_key(raw, sales_col, date_col)
     groups = parse_raw(raw, date_col=date_col, sales_col=sales_col).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 

@@ -9,6 +9,8 @@ from stockcast.functions.attach import attach_each
 from stockcast.functions.inventory import service_level_z
 from stockcast.functions.numeric import parse_number, utc_day
 from stockcast.operators.clean import clean_sales, copy_groups
+from stockcast.operators.profile import duplicate_count
+from stockcast.operators.rankings import top_value_series
 from stockcast.operators.signals import abc_classes, sales_anomalies
 from stockcast.sources.csv import read_sales_csv
 from stockcast.sources.roles import normalize_columns
@@ -78,3 +80,19 @@ def test_csv_files_with_other_column_orders(spark, tmp_path):
     (tmp_path / "c.csv").write_text("date,store_id\n2023-01-01,1,surplus\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         read_sales_csv(spark, str(tmp_path / "c.csv")).collect()
+
+
+def test_sales_at_different_times_of_a_day_are_no_copies(spark):
+    rows = [(dt.datetime(2024, 1, 1), 1, "a", 2.0), (dt.datetime(2024, 1, 1, 0, 15), 1, "a", 2.0), (dt.datetime(2024, 1, 1), 1, "a", 2.0)]
+    raw = spark.createDataFrame(rows, "date timestamp, store_id long, item_id string, sales double")
+    assert clean_sales(copy_groups(raw), raw.columns).count() == 2
+    assert duplicate_count(raw).first()[0] == 1
+
+
+def test_top_series_bear_the_class_of_all_series(spark):
+    units = [34, 19, 17, 11, 11, 11, 5, 5, 5, 5, 2]
+    rows = [(1, i, float(u), 1.0, 0.1, 0.1) for i, u in enumerate(units)]
+    stats = spark.createDataFrame(rows, "store_id long, item_id long, annual_value double, demand_mean double, demand_std double, cv double")
+    classes = {r.item_id: r.abc_class for r in abc_classes(stats).collect()}
+    top = {r.item_id: r.abc_class for r in top_value_series(stats).collect()}
+    assert len(top) == 10 and top.items() <= classes.items()
