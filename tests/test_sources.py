@@ -147,3 +147,24 @@ def test_registered_runs_are_listed_newest_first(spark):
                        error.alias("val_metrics"), error.alias("test_metrics"))
     assert [(r.position, r.run_id, r.test_mae) for r in md.run_list(runs).orderBy("position").collect()] == [
         (1, 2, None), (2, 3, 1.5), (3, 1, 2.5)]
+
+
+def test_csv_files_keep_every_text_whatever_their_columns(spark, tmp_path):
+    # Texts made up for the test: quotes, commas, line breaks, spaces and empty text against no text.
+    texts = ['say "hi", then\r\nleave', " padded ", "", None, "NA", 'a,"b"', "größe\n\n😀", "\\", '"', "null"]
+    quote = lambda t: "" if t is None else '"' + t.replace('"', '""') + '"'
+    for name, header in {"a b.csv": ["id", "note", "day"], "b.csv": ["note", "day", "id"], "c.csv": ["note", "id"]}.items():
+        rows = [{"id": str(i), "note": quote(t), "day": "x"} for i, t in enumerate(texts)]
+        (tmp_path / name).write_text("\n".join(",".join(r[c] for c in header) for r in [dict(zip(header, header)), *rows]) + "\n", newline="")
+    got = read_sales_csv(spark, str(tmp_path), multi_line=True, types={"id": "int"}, file_column="file").collect()
+    assert {(r.file, r.id, r.note, r.day) for r in got} == {
+        (f, i, t, None if f == "c.csv" else "x") for f in ("a b.csv", "b.csv", "c.csv") for i, t in enumerate(texts)
+    }
+    assert len(got) == 30
+
+
+@pytest.mark.parametrize("record", ["1", "1,2,3"])
+def test_csv_records_of_another_length_fail_the_job(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"id,note\n1,a\n{record}\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_sales_csv(spark, str(tmp_path), multi_line=True).select("id").collect()
