@@ -17,7 +17,9 @@ from stockcast.operators import inventory as iv
 from stockcast.operators import plan_history as ph
 from stockcast.operators import runs as rn
 from stockcast.session import new_store_root
+from stockcast.plans.common import cleaned_sales
 from stockcast.sources import datasets as ds
+from stockcast.sources import panel as pl
 from stockcast.sources.roles import normalize_columns as bind_roles
 from stockcast.sources.tables import read_table
 
@@ -131,6 +133,16 @@ def export_inventory_plans(spark: SparkSession, data_dir: str, dataset_id: int =
     return history.select(*ph.HISTORY_COLUMNS)
 
 
+def merge_sales_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge all delivered sales files into the panel of ``store`` (or a new one); return the panel.
+
+    Files that were merged before may be among them.
+    """
+    root = store or new_store_root(spark, "panel")
+    pl.merge_delivery(cleaned_sales(spark, data_dir), root)
+    return pl.merged_panel(spark, root)
+
+
 def export_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's latest run flattened and written as one header CSV."""
     root = new_store_root(spark, "exports")
