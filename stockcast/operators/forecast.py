@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,12 @@ K = list(SERIES_KEYS)
 BASELINE_METHODS = ["naive", "seasonal_naive", "moving_average", "exponential_smoothing"]
 
 
-def time_split(features: DataFrame, horizon: int = 14, val_days: int = 90) -> DataFrame:
-    """Label rows train, val or test by calendar days before the table-wide latest date.
+def time_split(features: DataFrame, horizon: int = 14, val_days: int = 90, latest: dt.date | None = None) -> DataFrame:
+    """Label rows train, val or test by calendar days before ``latest``, by default the table-wide latest date.
 
     The job fails inside the plan, before any row is returned, when a split is empty.
     """
-    bounds = features.agg(F.max("date").alias("_max"))
+    bounds = features.agg((F.max("date") if latest is None else F.lit(latest)).alias("_max"))
     bounds = bounds.select(
         F.date_sub(F.col("_max"), horizon - 1).alias("_test_start"),
         F.date_sub(F.date_sub(F.col("_max"), horizon - 1), val_days).alias("_val_start"),

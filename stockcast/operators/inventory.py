@@ -223,3 +223,24 @@ def days_of_cover_plan(stats: DataFrame, days: float = 10) -> DataFrame:
         F.col("_risk").alias("stockout_risk"),
         F.col("_over").alias("overstock_risk"),
     )
+
+
+def forecast_driven_reorders(forecasts: DataFrame, stats: DataFrame, policy: DataFrame) -> DataFrame:
+    """Reorder quantities and stock risk of every series from its forecast demand instead of its past mean.
+
+    Daily demand is the mean of the series' ``point`` values in ``forecasts``;
+    its deviation and annual demand are those of the past.  Series without a
+    forecast or without demand statistics are left out.
+    """
+    coming = forecasts.groupBy(*K).agg(F.avg("point").alias("_coming"))
+    demand = stats.join(coming, K).withColumn("avg_daily_demand", F.col("_coming")).select(*stats.columns)
+    return planned(demand, policy).select(
+        *K,
+        round_even(F.col("avg_daily_demand")).alias("forecast_daily_demand"),
+        round_even(F.col("demand_std")).alias("demand_std"),
+        "lead_time_days",
+        round_even(F.col("current_stock")).alias("current_stock"),
+        *rounded_quantities(),
+        F.col("_risk").alias("stockout_risk"),
+        F.col("_over").alias("overstock_risk"),
+    )

@@ -22,7 +22,7 @@ _MODULES = [
     ingest_jobs, store_jobs, feature_jobs, forecast_jobs, inventory_jobs, analytics_jobs, run_jobs, ledger_jobs,
     model_jobs,
 ]
-_HELPERS = {"ingest_sales", "ingest_pos", "saved_features", "plan_and_record"}
+_HELPERS = {"ingest_sales", "ingest_pos", "saved_features", "plan_and_record", "features"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
