@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.numeric import finite, iso_date_of_trimmed, number_of_trimmed, utc_day
+from stockcast.functions.quantiles import exact_quantiles
 from stockcast.session import shared_dir
 
 ISSUE_ORDER = ["duplicate_row", "invalid_date", "missing_sales", "negative_sales", "outlier_sales"]
@@ -99,16 +100,16 @@ def copy_groups(raw: DataFrame, sales_col: str = "sales", date_col: str = "date"
 def outlier_fences(values: DataFrame, value_col: str = "_sales_num", approximate: bool = False) -> DataFrame:
     """One row: q1, q3 and the 1.5 IQR fences of the non-null values.
 
-    Exact quartiles interpolate linearly between order statistics; the
-    approximate variant returns observed values with bounded rank error and a
-    fixed memory footprint for very large tables.
+    Exact quartiles interpolate linearly between order statistics and are
+    computed at once, so every later use reads two numbers; the approximate
+    variant returns observed values with bounded rank error in a single pass.
     """
-    v = F.col(value_col)
     if approximate:
-        q = F.percentile_approx(v, [0.25, 0.75], 10000)
+        quartiles = F.percentile_approx(value_col, [0.25, 0.75], 10000)
+        quart = values.where(F.col(value_col).isNotNull()).agg(quartiles.alias("_q"))
     else:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)))
-    quart = values.where(v.isNotNull()).agg(q.alias("_q"))
+        found = exact_quantiles(values, value_col, [0.25, 0.75])
+        quart = values.sparkSession.createDataFrame([(found,)], "_q array<double>")
     return quart.select(
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("q3"),

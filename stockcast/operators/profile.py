@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockcast.config import QUALITY_WEIGHTS
 from stockcast.functions.numeric import round_even
+from stockcast.functions.quantiles import exact_quantiles
 from stockcast.operators.clean import duplicate_key, is_outlier, outlier_fences, parse_raw
 
 
@@ -149,10 +150,8 @@ def profile_from_groups(groups: DataFrame, raw_columns: list[str], date_col: str
         else:
             term = F.col(c).isNull()
         missing = weighted(term) if missing is None else missing + weighted(term)
-    quart = groups.where(s.isNotNull()).agg(
-        F.percentile(s, F.array(F.lit(0.25), F.lit(0.75)), w).alias("_q")
-    ).select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    base = groups.crossJoin(F.broadcast(quart)).agg(
+    q1, q3 = (F.lit(q).cast("double") for q in exact_quantiles(groups, "_sales_num", [0.25, 0.75], "_copies"))
+    base = groups.withColumns({"q1": q1, "q3": q3}).agg(
         F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("n"),
         missing.cast("long").alias("missing_values"),
         F.coalesce(F.sum("_extra"), F.lit(0)).cast("long").alias("duplicate_rows"),

@@ -4,14 +4,15 @@ Events are read as a file stream with a fixed schema and applied in arrival
 order (``received_at``, then ``event_id``).  Each micro-batch runs inside
 ``foreachBatch`` as ordinary DataFrame work:
 
-1. repeated deliveries inside the batch keep their first arrival, and ids
-   applied by earlier batches are dropped (anti-join against the applied-id
-   table);
+1. repeated deliveries inside the batch keep their first arrival, and ids that
+   earlier batches saw are dropped.  Deliveries of one event agree in ``ts``, so
+   only the ids of the days that the batch's events happened on are read: a
+   batch costs the same however long the stream has run;
 2. events without a quantity or without a sales history go to a quarantine;
 3. each series' stock continues from the previous state snapshot (or opens at
    15 days of mean demand) through the same chunked prefix scan as the batch
    ledger, so a series with a large share of events spreads over many tasks;
-4. the applied ids, the quarantine and a new state snapshot are written under
+4. the ids seen, the quarantine and a new state snapshot are written under
    ``batch_id=<id>``.
 
 A batch only reads state written by earlier batch ids and overwrites its own
@@ -23,12 +24,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockcast.config import SERIES_KEYS
-from stockcast.functions.numeric import round_even
+from stockcast.functions.numeric import round_even, utc_day
 from stockcast.operators.ledger import OPENING_DAYS, ledger_risk_columns, running_stock
 
 K = list(SERIES_KEYS)
@@ -71,7 +72,7 @@ class LedgerStore:
     def __init__(self, root: str):
         self.root = root
         self.stats = os.path.join(root, "demand_stats")
-        self.applied = os.path.join(root, "applied_events")
+        self.seen = os.path.join(root, "seen_events")
         self.quarantine = os.path.join(root, "quarantine")
         self.state = os.path.join(root, "stock_state")
         self.checkpoint = os.path.join(root, "_checkpoint")
@@ -84,12 +85,25 @@ def _previous_state(spark: SparkSession, store: LedgerStore, batch_id: int) -> D
     return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(store.state, f"batch_id={earlier[-1]}"))
 
 
-def _applied_before(spark: SparkSession, store: LedgerStore, batch_id: int) -> DataFrame | None:
-    earlier = [b for b in _batch_ids(spark, store.applied) if b < batch_id]
-    if not earlier:
+def _day() -> Column:
+    return F.coalesce(utc_day(F.col("ts")).cast("string"), F.lit("none")).alias("day")
+
+
+def _seen_before(batch: DataFrame, store: LedgerStore, batch_id: int) -> DataFrame | None:
+    """Ids that earlier batches saw for the days on which this batch's events happened."""
+    spark = batch.sparkSession
+    days = [os.path.join(store.seen, f"day={r.day}") for r in batch.select(_day()).distinct().collect()]
+    known = [path for path in days for jpath, fs in [_hadoop_fs(spark, path)] if fs.exists(jpath)]
+    if not known:
         return None
-    paths = [os.path.join(store.applied, f"batch_id={b}") for b in earlier]
-    return spark.read.schema("event_id bigint").parquet(*paths)
+    return spark.read.option("basePath", store.seen).parquet(*known).where(F.col("batch_id") < batch_id).select("event_id")
+
+
+def _remember(events: DataFrame, store: LedgerStore, batch_id: int) -> None:
+    """Note the ids of a batch by the day on which they happened; a replayed batch replaces its own notes."""
+    events.select("event_id", _day(), F.lit(int(batch_id)).alias("batch_id")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("day", "batch_id").parquet(store.seen)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, store: LedgerStore, chunk_unit: str = "hour") -> None:
@@ -97,7 +111,7 @@ def apply_batch(batch: DataFrame, batch_id: int, store: LedgerStore, chunk_unit:
     spark = batch.sparkSession
     first = Window.partitionBy("event_id").orderBy(F.col("received_at").asc(), F.col("ts").asc())
     fresh = batch.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
-    seen = _applied_before(spark, store, batch_id)
+    seen = _seen_before(fresh, store, batch_id)
     if seen is not None:
         fresh = fresh.join(seen, "event_id", "left_anti")
     stats = spark.read.parquet(store.stats)
@@ -130,7 +144,7 @@ def apply_batch(batch: DataFrame, batch_id: int, store: LedgerStore, chunk_unit:
         F.coalesce(F.col("_last.event_id"), F.col("last_event_id")).alias("last_event_id"),
         F.coalesce(F.col("_last.ts"), F.col("updated_at")).alias("updated_at"),
     )
-    _write_batch(valid.select("event_id"), store.applied, batch_id)
+    _remember(tagged, store, batch_id)
     _write_batch(merged, store.state, batch_id)
 
 

@@ -71,3 +71,17 @@ def test_stream_equals_batch_ledger_without_returns(spark, ledger_inputs):
     assert len(batch) == len(streamed)
     for r in batch:
         assert streamed[(r.store_id, r.item_id)].current_stock == pytest.approx(r.current_stock, abs=0.011)
+
+
+def test_a_repeated_bad_event_is_set_aside_once(spark, tmp_path):
+    # Events made up for the test: one without quantity and one of an unknown series, each delivered three times.
+    series = spark.createDataFrame([(1, 1, 2.0, 1.0, 730.0)], "store_id long, item_id long, avg_daily_demand double, demand_std double, annual_demand double")
+    for n in range(3):
+        rows = spark.sql(f"""select event_id, timestamp'2024-01-05 10:00:00' as ts, 1L as store_id, item_id, quantity,
+            timestamp'2024-01-0{n + 6} 00:00:00' as received_at
+            from values (1L, 1L, cast(null as double)), (2L, 9L, 1D), (3L, 1L, 4D) as t(event_id, item_id, quantity)""")
+        rows.coalesce(1).write.parquet(str(tmp_path / "in" / f"part-{n}"))
+    stock = _run(spark, str(tmp_path / "in" / "*"), series, str(tmp_path / "store"), max_files=1)
+    assert (stock[1, 1].current_stock, stock[1, 1].events_applied) == (26.0, 1)
+    bad = spark.read.parquet(str(tmp_path / "store" / "quarantine"))
+    assert sorted((r.event_id, r.issue) for r in bad.collect()) == [(1, "missing_quantity"), (2, "unknown_series")]
