@@ -206,17 +206,13 @@ def _expand_copies(df: DataFrame, count_col: str) -> DataFrame:
 
 
 def flagged_rows(tagged: DataFrame, raw_columns: list[str]) -> DataFrame:
-    """Quarantine: one row per raw row and issue, raw text kept, in step order."""
-    dups = _expand_copies(tagged.where(F.col("_extra") > 0), "_extra").select(
-        *raw_columns, F.lit("duplicate_row").alias("issue")
-    )
-    parts = [dups]
-    for issue in ISSUE_ORDER[1:]:
-        parts.append(tagged.where(F.col("_issue") == issue).select(*raw_columns, F.col("_issue").alias("issue")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Quarantine: one row per raw row and issue, raw text kept; reads the tagged rows once."""
+    entry = lambda issue, times: F.struct(issue.alias("_flag"), times.cast("long").alias("_times"))
+    issues = F.array_compact(F.array(
+        F.when(F.col("_extra") > 0, entry(F.lit("duplicate_row"), F.col("_extra"))),
+        F.when(F.col("_issue").isNotNull(), entry(F.col("_issue"), F.lit(1))),
+    ))
+    return _expand_copies(tagged.select(*raw_columns, F.inline(issues)), "_times").select(*raw_columns, F.col("_flag").alias("issue"))
 
 
 def issue_counts(tagged: DataFrame) -> DataFrame:
