@@ -22,13 +22,19 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def in_ranges(df: DataFrame, order: list[Column], out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``, the number of the row's range in ``order``; ranges hold about equally many rows.
+
+    The borders are sampled anew whenever the plan runs, so save the result before reading it twice.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).withColumn(out, F.spark_partition_id())
+
+
 def global_running_sum(df: DataFrame, value: str, order: list[Column], out: str,
                        partitions: int | None = None) -> DataFrame:
     """Add ``out`` = running sum of ``value`` in ``order``, the current row included."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    ranged = _checkpointed(ranged)
+    ranged = _checkpointed(in_ranges(df, order, "_pid", partitions))
     totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_ptotal"))
     offsets = totals.select(
         "_pid",

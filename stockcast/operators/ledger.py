@@ -7,10 +7,10 @@ stock, this recurrence has the closed form
     stock_k = max(O, max(C_1 .. C_k)) - C_k
 
 so the ledger is a running sum and a running max, both computed as a
-two-level prefix scan: inside chunks of one series (a series split by a time
-unit of the event time), then across the chunk summaries of the series.  A
-series that holds a large share of all events is therefore spread over many
-tasks instead of one.
+two-level prefix scan: inside chunks of one series, then across the chunk
+summaries of the series.  Chunks come from ranges of about equally many events,
+so a series that holds a large share of all events is spread over many tasks,
+even if all of them happened within one minute.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from stockcast.config import SERIES_KEYS
 from stockcast.functions.numeric import round_even
+from stockcast.functions.scan import in_ranges
 from stockcast.operators.inventory import add_quantities, default_policy_columns
+from stockcast.session import checkpointed
 
 K = list(SERIES_KEYS)
 OPENING_DAYS = 15.0
@@ -43,11 +45,17 @@ def ledger_quarantine(events: DataFrame, stats: DataFrame) -> DataFrame:
     return j.withColumn("issue", reason).where(F.col("issue").isNotNull()).drop("_known")
 
 
-def running_stock(events: DataFrame, opening: str, order: list[str], chunk_unit: str = "hour",
-                  chunk_col: str = "ts") -> DataFrame:
-    """Add ``_stock``: stock after each event, by the closed form over a chunked prefix scan."""
+def in_chunks(events: DataFrame, order: list[str], chunks: int | None = None) -> DataFrame:
+    """Add ``_chunk``: ranges of equal row count by series and ``order`` (default: one per shuffle partition).
+
+    Save the result before passing it to ``running_stock``.
+    """
+    return in_ranges(events, [F.col(c) for c in [*K, *order]], "_chunk", chunks)
+
+
+def running_stock(chunked: DataFrame, opening: str, order: list[str]) -> DataFrame:
+    """Add ``_stock``: stock after each event, by the closed form over a prefix scan of saved chunks."""
     q = F.col("quantity")
-    chunked = events.withColumn("_chunk", F.date_trunc(chunk_unit, F.col(chunk_col)))
     local_w = Window.partitionBy(*K, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = chunked.withColumn("_c_local", F.sum(q).over(local_w))
     local = local.withColumn("_m_local", F.max("_c_local").over(local_w))
@@ -70,12 +78,13 @@ def ledger_risk_columns(df: DataFrame, stock: str) -> DataFrame:
     return add_quantities(with_pol, apply_min_and_cap=False)
 
 
-def stock_ledger(events: DataFrame, stats: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def stock_ledger(events: DataFrame, stats: DataFrame, chunks: int | None = None) -> DataFrame:
     """One row per applied event with the stock after it and the plan at that stock."""
     ev = unique_events(events).where(F.col("quantity").isNotNull())
     s = stats.select(*K, "avg_daily_demand", "demand_std", "annual_demand")
     j = ev.join(s, K).withColumn("_opening", OPENING_DAYS * F.col("avg_daily_demand"))
-    run = running_stock(j, "_opening", ["ts", "event_id"], chunk_unit)
+    order = ["ts", "event_id"]
+    run = running_stock(checkpointed(in_chunks(j, order, chunks)), "_opening", order)
     planned = ledger_risk_columns(run.drop("current_stock"), "_stock")
     return planned.select(
         "event_id", "ts", *K, "quantity",

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockcast.config import SERIES_KEYS
 from stockcast.functions.numeric import round_even, utc_day
-from stockcast.operators.ledger import OPENING_DAYS, ledger_risk_columns, running_stock
+from stockcast.operators.ledger import OPENING_DAYS, in_chunks, ledger_risk_columns, running_stock
 
 K = list(SERIES_KEYS)
 EVENT_SCHEMA = "event_id bigint, ts timestamp, store_id bigint, item_id bigint, quantity double, received_at timestamp"
@@ -106,7 +106,7 @@ def _remember(events: DataFrame, store: LedgerStore, batch_id: int) -> None:
     ).partitionBy("day", "batch_id").parquet(store.seen)
 
 
-def apply_batch(batch: DataFrame, batch_id: int, store: LedgerStore, chunk_unit: str = "hour") -> None:
+def apply_batch(batch: DataFrame, batch_id: int, store: LedgerStore, chunks: int | None = None) -> None:
     """Apply one micro-batch of events to the stock state (idempotent per batch id)."""
     spark = batch.sparkSession
     first = Window.partitionBy("event_id").orderBy(F.col("received_at").asc(), F.col("ts").asc())
@@ -122,17 +122,18 @@ def apply_batch(batch: DataFrame, batch_id: int, store: LedgerStore, chunk_unit:
     )
     tagged = known.withColumn("issue", issue).drop("_known")
     staged = os.path.join(store.root, "_staged", f"batch_id={int(batch_id)}")
-    tagged.write.mode("overwrite").parquet(staged)
+    order = ["received_at", "event_id"]
+    in_chunks(tagged, order, chunks).write.mode("overwrite").parquet(staged)
     tagged = spark.read.parquet(staged)
 
-    _write_batch(tagged.where(F.col("issue").isNotNull()), store.quarantine, batch_id)
+    _write_batch(tagged.where(F.col("issue").isNotNull()).drop("_chunk"), store.quarantine, batch_id)
     valid = tagged.where(F.col("issue").isNull()).drop("issue")
 
     prev = _previous_state(spark, store, batch_id)
     opened = valid.join(stats.select(*K, "avg_daily_demand"), K).join(
         prev.select(*K, F.col("stock").alias("_prev_stock")), K, "left"
     ).withColumn("_opening", F.coalesce(F.col("_prev_stock"), OPENING_DAYS * F.col("avg_daily_demand")))
-    run = running_stock(opened, "_opening", ["received_at", "event_id"], chunk_unit, chunk_col="received_at")
+    run = running_stock(opened, "_opening", order)
     last = run.groupBy(*K).agg(
         F.max_by(F.struct("_stock", "event_id", "ts"), F.struct("received_at", "event_id")).alias("_last"),
         F.count(F.lit(1)).alias("_n"),
@@ -150,7 +151,7 @@ def apply_batch(batch: DataFrame, batch_id: int, store: LedgerStore, chunk_unit:
 
 def start_stock_ledger_stream(spark: SparkSession, events_path: str, stats: DataFrame, root: str,
                               max_files_per_trigger: int | None = None, available_now: bool = True,
-                              chunk_unit: str = "hour") -> StreamingQuery:
+                              chunks: int | None = None) -> StreamingQuery:
     """Start (or resume from ``root``'s checkpoint) the stream that keeps each series' stock current."""
     store = LedgerStore(root)
     jpath, fs = _hadoop_fs(spark, store.stats)
@@ -160,7 +161,7 @@ def start_stock_ledger_stream(spark: SparkSession, events_path: str, stats: Data
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     events = reader.parquet(events_path)
-    writer = events.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, store, chunk_unit)).option(
+    writer = events.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, store, chunks)).option(
         "checkpointLocation", store.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

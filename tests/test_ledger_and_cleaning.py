@@ -25,19 +25,30 @@ def test_ledger_matches_loop_with_oversell_and_returns(spark):
     # made-up sale events for the test
     t0 = dt.datetime(2024, 1, 1)
     qty = [3.0, 50.0, -7.0, 2.0, -1.0, 10.0, 4.0, -20.0, 5.0, 1.0]
-    # events spread over several days and hours so the chunked scan crosses chunk borders
     events = [(i + 1, t0 + dt.timedelta(hours=9 * i), 1, 1, q, t0) for i, q in enumerate(qty)]
     events.append((99, t0 + dt.timedelta(days=1), 1, 1, None, t0))  # no quantity: skipped
     events.append((98, t0, 9, 9, 5.0, t0))  # series without history: skipped
     events.append((3, t0 + dt.timedelta(hours=18), 1, 1, -7.0, t0 + dt.timedelta(days=3)))  # a late repeat delivery
     stats = spark.createDataFrame([(1, 1, 2.0, 1.0, 730.0, 400)], STATS_SCHEMA)
-    ledger = lg.stock_ledger(spark.createDataFrame(events, EVENTS_SCHEMA), stats, chunk_unit="day")
+    ledger = lg.stock_ledger(spark.createDataFrame(events, EVENTS_SCHEMA), stats, chunks=4)
     got = [r.stock_after for r in ledger.orderBy("ts", "event_id").collect()]
     assert got == pytest.approx(_loop(30.0, qty))
     quarantine = lg.ledger_quarantine(spark.createDataFrame(events, EVENTS_SCHEMA), stats)
     assert sorted(r.event_id for r in quarantine.collect()) == [98, 99]
 
 
+def test_events_of_one_moment_spread_over_many_chunks(spark):
+    # made-up sale events for the test: one series sells all of them at the same time
+    t0 = dt.datetime(2024, 1, 1)
+    qty = [float((i * 37) % 11 - 4) for i in range(4000)]
+    events = spark.createDataFrame([(i, t0, 1, 1, q, t0) for i, q in enumerate(qty)], EVENTS_SCHEMA)
+    sizes = [r["count"] for r in lg.in_chunks(events, ["ts", "event_id"], 8).groupBy("_chunk").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+    stats = spark.createDataFrame([(1, 1, 2.0, 1.0, 730.0, 400)], STATS_SCHEMA)
+    got = [r.stock_after for r in lg.stock_ledger(events, stats, chunks=8).orderBy("event_id").collect()]
+    assert got == pytest.approx(_loop(30.0, qty))
+
+
 def test_cleaning_accounts_for_every_raw_row(spark, odd_dir):
     raw = raw_sales(spark, odd_dir)
     tagged = cl.tag_issues(raw)
