@@ -2,8 +2,9 @@
 
 Spark has no workbook source, so each file is read whole with the
 ``binaryFile`` source and parsed inside the task with the standard library
-(``zipfile`` and ``xml.etree``): the work spreads by file, one task per file
-batch, and no workbook passes through the driver.  The first row of the first
+(``zipfile`` and ``xml.etree``): the work spreads by file, and no workbook
+passes through the driver.  A delivery may come as several workbooks of one
+name in different subfolders.  The first row of the first
 sheet names the columns.  Cells are returned as text; an absent cell is NULL.
 Shared strings, inline strings, numbers, booleans and date serials (cells
 whose number format is a date) are understood.
@@ -23,7 +24,6 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -135,11 +135,11 @@ def first_sheet_rows(content: bytes) -> tuple[list[str], list[list]]:
 
 def read_sales_workbooks(spark: SparkSession, folder: str, columns: list[str] = SALES_COLUMNS,
                          extension: str = ".xlsx") -> DataFrame:
-    """One row per data row of every workbook's first sheet, cells as text, plus ``source_file``.
+    """One row per data row of every workbook's first sheet in ``folder`` and below, cells as text, plus ``source_file``.
 
     ``source_file`` is the workbook's file name without the workbook extension.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{extension}").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{extension}").option("recursiveFileLookup", True).load(folder)
     wanted = list(columns)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,9 +155,6 @@ def read_sales_workbooks(spark: SparkSession, folder: str, columns: list[str] =
                 yield pd.DataFrame(out, columns=[*wanted, "source_file"], dtype=object)
 
     schema = ", ".join(f"`{c}` string" for c in [*wanted, "source_file"])
-    # Parsing costs far more than reading a file's bytes, so spread the files
-    # over every core rather than packing many small files into one task.
-    spread = files.select("path", "content").repartition(2 * spark.sparkContext.defaultParallelism)
-    return spread.mapInPandas(parse, schema).select(
-        *[F.col(f"`{c}`") for c in wanted], "source_file"
-    )
+    # The scan gives a task at most maxPartitionBytes of files, each counted with its opening cost,
+    # so tasks stay equally large however many workbooks there are.
+    return files.select("path", "content").mapInPandas(parse, schema)

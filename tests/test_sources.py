@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from stockcast.sources import datasets as ds
 from stockcast.sources.csv import UnsupportedUploadError, read_sales_csv
 from stockcast.sources.roles import MissingRoleError, detect_roles, normalize_columns
+from stockcast.sources.workbooks import read_sales_workbooks
 
 
 def test_exact_names_win_then_substrings_in_priority_order():
@@ -168,3 +170,37 @@ def test_csv_records_of_another_length_fail_the_job(spark, tmp_path, record):
     (tmp_path / "a.csv").write_text(f"id,note\n1,a\n{record}\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         read_sales_csv(spark, str(tmp_path), multi_line=True).select("id").collect()
+
+
+def _write_workbook(path, rows):
+    """A workbook with one sheet; texts become inline strings, numbers stay numbers, None leaves no cell."""
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+    def cell(column, row, value):
+        if isinstance(value, str):
+            return f'<c r="{"ABCD"[column]}{row}" t="inlineStr"><is><t>{value}</t></is></c>'
+        return "" if value is None else f'<c r="{"ABCD"[column]}{row}"><v>{value}</v></c>'
+
+    body = "".join(f'<row r="{i}">{"".join(cell(c, i, v) for c, v in enumerate(row))}</row>' for i, row in enumerate(rows, 1))
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{links}"><sheets><sheet name="S" sheetId="1" r:id="a"/></sheets></workbook>')
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="a" Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{body}</sheetData></worksheet>')
+
+
+def test_workbooks_of_one_delivery_lie_in_several_folders(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up rows for the test; the second workbook orders its columns differently
+    _write_workbook(f"{folder}/1/may.csv.xlsx", [["date", "store_id", "item_id", "sales"], ["2021-05-01", 1, 7, "12"], ["2021-05-02", 1, 7, None]])
+    _write_workbook(f"{folder}/2/may.csv.xlsx", [["sales", "item_id", "date", "store_id"], [" 3 ", 8, "2021-05-01", 2.0]])
+    _write_workbook(f"{folder}/june.csv.xlsx", [["date", "store_id", "item_id", "sales"]])
+    got = sorted(map(tuple, read_sales_workbooks(spark, folder).collect()))
+    assert got == [
+        ("2021-05-01", "1", "7", "12", "may.csv"), ("2021-05-01", "2", "8", " 3 ", "may.csv"), ("2021-05-02", "1", "7", None, "may.csv"),
+    ]
