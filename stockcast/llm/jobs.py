@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast.llm import bpe, credential_scan, curve_search, exact_search, jaccard_join, language_id, license_scan
 from stockcast.llm import source_mixing, token_alignment, toxicity, training_shards
+from stockcast.session import new_store_root
 from stockcast.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -79,8 +80,10 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as fixed-stride token records in training order."""
-    return training_shards.training_shards(read_table(spark, data_dir, "documents"))
+    """All documents as fixed-stride token records in training order, stored in a folder of their own."""
+    folder = new_store_root(spark, "token-shards")
+    training_shards.write_shards(read_table(spark, data_dir, "documents"), folder)
+    return training_shards.stored_shards(spark, folder)
 
 
 def found_credentials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ Every pair of neighbouring words in a document joins the places where a
 licence phrase has the same pair.  Word pairs of one copied passage all have
 the same distance between their place in the document and in the phrase: they
 vote for one diagonal.  Neighbouring diagonals merge, which bridges a few
-inserted or missing words, and a span counts when enough of the phrase is
-there.
+inserted or missing words.  A span in which enough of the phrase turns up is
+then verified: its pairs must stand in the order of the phrase, each counted
+once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,6 +78,27 @@ def _word_pairs(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(pairs, "doc_id long, n_words long, pairs array<long>")
 
 
+def pairs_in_order(diagonals: Sequence[Sequence[int]], drift: int) -> int:
+    """The longest row of matches that goes forward in text and phrase, ``drift`` words inserted or missing at a time.
+
+    ``diagonals`` holds for each diagonal its number and then the places of
+    the phrase that were found on it.
+    """
+    numbers = np.array([d[0] for d in diagonals], dtype=np.int64)
+    places = [np.asarray(d[1:], dtype=np.int64) for d in diagonals]
+    column = np.repeat(numbers - numbers.min() + drift, [len(p) for p in places])
+    place = np.concatenate(places)
+    # longest[p] is the best row of matches up to place p - 1 that ends on each diagonal.
+    longest = np.zeros((place.max() + 2, column.max() + drift + 1), dtype=np.int32)
+    for p in range(len(longest) - 1):
+        here = column[place == p]
+        longest[p + 1] = longest[p]
+        for shift in range(-drift, drift + 1):  # a later diagonal must leave room for the text to go forward
+            before = longest[max(0, p - max(0, shift)), here + shift]
+            longest[p + 1, here] = np.maximum(longest[p + 1, here], before + 1)
+    return int(longest[-1].max())
+
+
 def scan_licenses(
     docs: DataFrame,
     names: Sequence[tuple[str, str]] = NAMES,
@@ -89,9 +112,9 @@ def scan_licenses(
     name's words stand one after another; ``first_word`` and ``last_word``,
     the smallest and largest word position of such a place (from 0, else
     NULL); ``base_labels``, their labels; ``labels``, with those of notices of
-    which at least ``coverage`` of the word pairs were found, ``drift`` words
-    inserted or missing between them at most; and ``score``, the largest share
-    of a phrase that was found (0 to 1).  Labels are distinct, sorted and
+    which at least ``coverage`` of the word pairs were found in order, ``drift``
+    words inserted or missing between them at most; and ``score``, the largest
+    share of a phrase's pairs that one span holds (0 to 1).  Labels are distinct, sorted and
     joined by commas.  Upper case counts as lower case, everything but ASCII
     letters and digits and non-ASCII characters separates words.  NULL and
     empty texts have no words.  Rows that repeat are scanned like any others.
@@ -108,7 +131,7 @@ def scan_licenses(
         .withColumn("diagonal", F.when(F.col("phrase") >= 0, F.col("at") - F.col("place")).otherwise(0))
     )
     phrase = ["row", "doc_id", "n_words", "phrase", "label", "is_name", "phrase_pairs"]
-    diagonals = votes.groupBy(*phrase, "diagonal").agg(F.count_distinct("place").alias("votes"))
+    diagonals = votes.groupBy(*phrase, "diagonal").agg(F.collect_set("place").alias("places"))
 
     # A notice's neighbouring diagonals become one span; a name must stand on a single one.
     order = Window.partitionBy("row", "phrase").orderBy("diagonal")
@@ -116,11 +139,22 @@ def scan_licenses(
     spans = (
         diagonals.withColumn("span", F.sum(F.coalesce(step, F.lit(False)).cast("int")).over(order))
         .groupBy(*phrase, "span")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-        .withColumn("share", F.least(F.col("votes") / F.col("phrase_pairs"), F.lit(1.0)))
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("votes"),
+            F.collect_list(F.concat(F.array("diagonal"), F.col("places").cast("array<long>"))).alias("found"),
+            F.min("diagonal").alias("start"),
+        )
+        .withColumn("share", F.col("votes") / F.col("phrase_pairs"))
     )
+
+    @F.pandas_udf("long")
+    def in_order(found: pd.Series) -> pd.Series:
+        return found.map(lambda diagonals: 0 if diagonals is None else pairs_in_order(diagonals, drift)).astype("int64")
+
+    likely = (F.col("phrase") >= 0) & ~F.col("is_name") & (F.col("share") >= coverage)
+    spans = spans.withColumn("in_order", in_order(F.when(likely, F.col("found")))).drop("found")
     base = F.col("is_name") & (F.col("votes") == F.col("phrase_pairs"))
-    notice = (F.col("phrase") >= 0) & ~F.col("is_name") & (F.col("share") >= coverage)
+    notice = likely & (F.col("in_order") / F.col("phrase_pairs") >= coverage)
     joined = lambda found: F.array_join(F.array_sort(F.collect_set(F.when(found, F.col("label")))), ",")
     return spans.groupBy("row", "doc_id", "n_words").agg(
         F.count_if(base).alias("n_base"),

@@ -1,11 +1,13 @@
 """Token sequences written in training order, as shards of fixed-stride records.
 
-Every sequence has a number from 0 to n - 1.  A keyed Feistel network permutes
+Every sequence has a number from 0 to n - 1, its rank by document id, text and
+part, so a rerun gives the same numbers however Spark splits the input.  A keyed Feistel network permutes
 the numbers without any table: a result outside the range goes through the
 network again until it falls inside, which keeps the mapping one-to-one.  The
 permuted number is the sequence's slot in the training order.  A trainer reads
 slots one after another, and after a stop goes on at any slot: its shard and
-its offset there follow from the number alone.
+its offset there follow from the number alone.  Shards are stored in ranges of
+slots, so reading on opens only the files from that slot onwards.
 """
 
 from __future__ import annotations
@@ -18,16 +20,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark import SparkFiles, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockcast.functions.scan import in_ranges
 from stockcast.llm.storage import saved
 from stockcast.llm.word_hashing import mix
 
 # How this vocabulary's makers split text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ROUNDS = 6
+SHARD = "shard long, first_slot long, n_sequences long, stride long, data binary, doc_ids array<long>, parts array<int>, lengths array<int>"
 
 _loaded: dict[str, tiktoken.Encoding] = {}
 
@@ -58,27 +62,36 @@ def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 def _sequences(docs: DataFrame, name: str, length: int) -> DataFrame:
-    """Each text's tokens in pieces of ``length``, counted within the task that made them."""
+    """Each text's tokens in pieces of ``length``, with a key of the text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task, index = load_ranks(name), TaskContext.get().partitionId(), 0
+        encoding = load_ranks(name)
         for batch in batches:
-            ids, parts, tokens = [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            rows, parts, tokens = [], [], []
+            for row, text in enumerate(batch.column("text")):
                 found = np.array(encoding.encode_ordinary(text.as_py() or ""), dtype="<u2")
                 for part, at in enumerate(range(0, len(found), length)):
-                    ids.append(doc_id), parts.append(part), tokens.append(found[at : at + length].tobytes())
+                    rows.append(row), parts.append(part), tokens.append(found[at : at + length].tobytes())
+            source = batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids, pa.int64()), pa.array(parts, pa.int32()), pa.array(tokens, pa.binary()),
-                    pa.array(np.full(len(ids), task, dtype=np.int32)), pa.array(np.arange(index, index + len(ids))),
-                ],
-                ["doc_id", "part", "tokens", "task", "index"],
+                [*source.columns, pa.array(parts, pa.int32()), pa.array(tokens, pa.binary())], ["doc_id", "text_key", "part", "tokens"]
             )
-            index += len(ids)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, part int, tokens binary, task int, index long")
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return texts.mapInArrow(cut, "doc_id long, text_key long, part int, tokens binary")
+
+
+def _numbered(sequences: DataFrame) -> DataFrame:
+    """Sequences with ``range`` and ``index``, their place in it, in the order of document id, text and part.
+
+    Copies of a row are alike, so any order among them gives the same shards;
+    a number of their own lets many copies spread over several ranges.
+    """
+    order = ["doc_id", "text_key", "part", "copy"]
+    ranged = in_ranges(sequences.withColumn("copy", F.monotonically_increasing_id()), [F.col(c) for c in order], "range")
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the row's place in its task
+    return saved(ranged.sortWithinPartitions(*order).select("doc_id", "part", "tokens", "range", place.alias("index")), "token-sequences")
 
 
 def training_shards(
@@ -100,14 +113,14 @@ def training_shards(
     and ``lengths`` (tokens before the padding).
 
     NULL and empty texts have no sequences.  Rows that repeat are all written.
-    The order depends on ``key`` and on the order in which the rows are read.
+    The order depends on the rows and on ``key`` alone.
     """
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs.sparkSession.sparkContext.addFile(path)
-    sequences = saved(_sequences(docs, os.path.basename(path), length), "token-sequences")
-    tasks = sequences.groupBy("task").agg(F.count("*").alias("n"))
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = saved(tasks.select("task", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")), "sequence-offsets")
+    sequences = _numbered(_sequences(docs, os.path.basename(path), length))
+    ranges = sequences.groupBy("range").agg(F.count("*").alias("n"))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = saved(ranges.select("range", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")), "sequence-offsets")
     total = offsets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
     @F.pandas_udf("long")
@@ -129,19 +142,30 @@ def training_shards(
         })
 
     placed = (
-        sequences.join(F.broadcast(offsets.drop("n")), "task")  # one row for each task that read the texts
+        sequences.join(F.broadcast(offsets.drop("n")), "range")  # one row for each range
         .select("doc_id", "part", "tokens", slot(F.col("offset") + F.col("index")).alias("slot"))
         .withColumn("shard", F.floor(F.col("slot") / shard_sequences))
     )
-    return placed.repartitionByRange("shard").groupBy("shard").applyInArrow(
-        write,
-        "shard long, first_slot long, n_sequences long, stride long, data binary, doc_ids array<long>, parts array<int>, lengths array<int>",
-    )
+    return placed.repartitionByRange("shard").groupBy("shard").applyInArrow(write, SHARD)
+
+
+def write_shards(docs: DataFrame, folder: str, **options) -> None:
+    """Store the shards of ``docs`` in a new ``folder``, in files of neighbouring slots; see :func:`training_shards`."""
+    training_shards(docs, **options).write.parquet(folder)
+
+
+def stored_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shards that :func:`write_shards` stored."""
+    return spark.read.schema(SHARD).parquet(folder)
 
 
 def read_slots(shards: DataFrame, first: int, last: int) -> DataFrame:
-    """``(slot, record)`` of the slots from ``first`` to ``last``, without reading other shards."""
-    inside = shards.where((F.col("first_slot") <= last) & (F.col("first_slot") + F.col("n_sequences") > first))
+    """``(slot, record)`` of the slots from ``first`` to ``last``, without reading the data of other shards.
+
+    Conditions on ``first_slot`` alone let the scan of stored shards skip files.
+    """
+    size = shards.agg(F.max("n_sequences")).first()[0] or 0
+    inside = shards.where(F.col("first_slot").between(first - size + 1, last))
     place = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_sequences") - 1))
     return (
         inside.select("first_slot", "stride", "data", place.alias("i"))

@@ -6,7 +6,8 @@ import os
 import numpy as np
 import pytest
 
-from stockcast.llm.training_shards import permuted, read_slots, training_shards
+from stockcast.llm.training_shards import permuted, read_slots, stored_shards, training_shards, write_shards
+from stockcast.session import new_store_root
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 10, 1000, 4097])
@@ -41,5 +42,19 @@ def test_reading_on_from_a_slot(spark):
     assert all(len(r.record) == 16 for r in read_slots(shards, 5, 16).collect())
 
 
+def test_stored_shards_do_not_depend_on_the_input_splits(spark):
+    # texts made up for the test; ids repeat, with equal and with other texts, and are missing
+    rows = [(i % 40 or None, f"made up text {i % 90} " * (i % 7)) for i in range(400)] + [(7, "the same row again")] * 100
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stored = []
+    for split in (docs.repartition(1), docs.repartition(7, "text"), docs.orderBy("text")):
+        folder = new_store_root(spark, "shards")
+        write_shards(split, folder, length=8, shard_sequences=64)
+        shards = stored_shards(spark, folder)
+        stored.append(sorted(map(tuple, shards.collect())))
+        assert [r.slot for r in read_slots(shards, 60, 130).collect()] == list(range(60, 131))
+    assert stored[0] == stored[1] == stored[2] and len(stored[0]) > 5
+
+
 def test_no_documents(spark):
     assert training_shards(spark.createDataFrame([], "doc_id long, text string")).collect() == []
