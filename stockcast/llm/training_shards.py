@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,36 +62,37 @@ def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 def _sequences(docs: DataFrame, name: str, length: int) -> DataFrame:
-    """Each text's tokens in pieces of ``length``, with a key of the text."""
+    """Each text's tokens in pieces of ``length``, with ``range`` and ``index``, their place by document id, text and part.
+
+    Copies of a row are alike, so any order among them gives the same shards;
+    a number of their own lets many copies spread over several ranges.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_ranks(name)
+        encoding, task, index = load_ranks(name), TaskContext.get().partitionId(), 0
         for batch in batches:
-            rows, parts, tokens = [], [], []
-            for row, text in enumerate(batch.column("text")):
+            ids, parts, tokens = [], [], []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 found = np.array(encoding.encode_ordinary(text.as_py() or ""), dtype="<u2")
                 for part, at in enumerate(range(0, len(found), length)):
-                    rows.append(row), parts.append(part), tokens.append(found[at : at + length].tobytes())
-            source = batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64()))
+                    ids.append(doc_id), parts.append(part), tokens.append(found[at : at + length].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [*source.columns, pa.array(parts, pa.int32()), pa.array(tokens, pa.binary())], ["doc_id", "text_key", "part", "tokens"]
+                [
+                    pa.array(ids, pa.int64()), pa.array(parts, pa.int32()), pa.array(tokens, pa.binary()),
+                    pa.array(np.full(len(ids), task, dtype=np.int32)), pa.array(np.arange(index, index + len(ids))),
+                ],
+                ["doc_id", "part", "tokens", "range", "index"],
             )
+            index += len(ids)
 
     text = F.col("text").cast("string")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, text_key long, part int, tokens binary")
-
-
-def _numbered(sequences: DataFrame) -> DataFrame:
-    """Sequences with ``range`` and ``index``, their place in it, in the order of document id, text and part.
-
-    Copies of a row are alike, so any order among them gives the same shards;
-    a number of their own lets many copies spread over several ranges.
-    """
-    order = ["doc_id", "text_key", "part", "copy"]
-    ranged = in_ranges(sequences.withColumn("copy", F.monotonically_increasing_id()), [F.col(c) for c in order], "range")
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the row's place in its task
-    return saved(ranged.sortWithinPartitions(*order).select("doc_id", "part", "tokens", "range", place.alias("index")), "token-sequences")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
+        F.monotonically_increasing_id().alias("copy"), text.alias("text"),
+    )
+    order = ["doc_id", "text_key", "copy"]
+    ranged = in_ranges(texts, [F.col(c) for c in order], "range").sortWithinPartitions(*order)
+    return ranged.select("doc_id", "text").mapInArrow(cut, "doc_id long, part int, tokens binary, range int, index long")
 
 
 def training_shards(
@@ -117,7 +118,7 @@ def training_shards(
     """
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs.sparkSession.sparkContext.addFile(path)
-    sequences = _numbered(_sequences(docs, os.path.basename(path), length))
+    sequences = saved(_sequences(docs, os.path.basename(path), length), "token-sequences")
     ranges = sequences.groupBy("range").agg(F.count("*").alias("n"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = saved(ranges.select("range", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")), "sequence-offsets")
