@@ -6,11 +6,12 @@ report first keeps one row per ``run_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.config import METRIC_NAMES, RETRAIN_MAE_THRESHOLD
 from stockcast.functions.numeric import round_even
+from stockcast.functions.scan import global_running_sum
 
 PERIODS = ["train_start", "train_end", "val_start", "val_end", "test_start", "test_end"]
 
@@ -71,9 +72,10 @@ def compare_runs(runs: DataFrame, run_ids: list[int] | None = None) -> DataFrame
     d = distinct_runs(runs)
     if run_ids:
         d = d.where(F.col("run_id").isin([int(r) for r in run_ids]))
-    pos = F.row_number().over(Window.orderBy(F.col("trained_at").desc(), F.col("run_id").desc()))
-    return d.select(
-        pos.cast("int").alias("position"),
+    newest_first = [F.col("trained_at").desc(), F.col("run_id").desc()]
+    numbered = global_running_sum(d.withColumn("_one", F.lit(1.0)), "_one", newest_first, "_position")
+    return numbered.select(
+        F.col("_position").cast("int").alias("position"),
         "run_id", "dataset_id", "algorithm", "status", "trained_at",
         *_metric_columns("val", "val_metrics"),
         *_metric_columns("test", "test_metrics"),
