@@ -38,6 +38,10 @@ def _pandas_features(df: pd.DataFrame) -> pd.DataFrame:
         g["intermittent_demand_indicator"] = prev.rolling(28, min_periods=5).apply(
             lambda x: float(np.sum(x == 0)) / len(x), raw=True
         )
+        recent = prev.rolling(28, min_periods=5).mean()
+        before = y.shift(29).rolling(28, min_periods=5).mean()
+        g["trend_slope"] = (recent - before) / 28
+        g["recent_growth_rate"] = ((recent - before) / before).where(before != 0)
         out.append(g)
     return pd.concat(out)
 
@@ -52,7 +56,7 @@ def test_window_features_match_pandas(spark):
     want = want.sort_values(key, na_position="first").reset_index(drop=True)
     assert len(got) == len(want)
     for c in ["lag_7", "rolling_mean_14", "rolling_std_28", "rolling_median_28", "demand_volatility",
-              "intermittent_demand_indicator"]:
+              "intermittent_demand_indicator", "trend_slope", "recent_growth_rate"]:
         np.testing.assert_allclose(got[c].astype(float), want[c].astype(float), rtol=1e-9, atol=1e-9, err_msg=c)
 
 
