@@ -24,8 +24,8 @@ from stockcast.llm.storage import saved
 from stockcast.llm.word_hashing import LETTERS, utf8, words_of
 
 UNKNOWN = "und"
-_LONGEST_PIECE = 8
-_LONGEST_WORD = 32  # longer runs of letters are scored in parts of so many bytes
+_LONGEST_WORD = 36  # longer runs of letters are scored in parts of so many bytes, whole letters of 1 to 4 bytes
+_SCALE = 1e4  # for each byte, keeps products of small probabilities within the range of a double
 _BATCH_BYTES = 1 << 22
 _FILTER = 1 << 21
 _POWERS = np.multiply.accumulate(np.array([1] + [0x9E3779B97F4A7C15] * _LONGEST_WORD, dtype=np.uint64))
@@ -43,6 +43,8 @@ class Pieces:
         self.maybe = np.zeros(_FILTER, dtype=bool)
         self.maybe[self._cell(hashes)] = True
         self.count = len(pieces)
+        self.longest = max(map(len, pieces), default=0)
+        self.scale = _SCALE ** np.array([len(p) for p in pieces], dtype=float)
 
     @staticmethod
     def hashes(rows: np.ndarray) -> np.ndarray:
@@ -66,7 +68,7 @@ def read_pieces(path: str | None = None) -> list[bytes]:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as f:
         tokens = {base64.b64decode(line.split()[0]).strip(b" ") for line in f}
-    words = {t for t in tokens if 1 < len(t) <= _LONGEST_PIECE and t == t.lower() and (LETTERS[np.frombuffer(t, np.uint8)] != 0).all()}
+    words = {t for t in tokens if 1 < len(t) <= _LONGEST_WORD and t == t.lower() and (LETTERS[np.frombuffer(t, np.uint8)] != 0).all()}
     single = {bytes([b]) for b in range(256) if LETTERS[b] and not 65 <= b <= 90}
     return sorted(words | single)
 
@@ -122,7 +124,7 @@ def _steps(pieces: Pieces, letters: np.ndarray, width: int) -> Iterator[tuple[in
     sums = np.zeros((len(letters), width + 1), dtype=np.uint64)
     sums[:, 1:] = Pieces.hashes(letters[:, :width])
     for end in range(1, width + 1):
-        for start in range(max(0, end - _LONGEST_PIECE), end):
+        for start in range(max(0, end - pieces.longest), end):
             rows, found = pieces.find((sums[:, end] - sums[:, start]) * _INVERSE[start])
             if len(rows):
                 yield end, start, rows, found
@@ -131,28 +133,29 @@ def _steps(pieces: Pieces, letters: np.ndarray, width: int) -> Iterator[tuple[in
 def _log_likelihood(pieces: Pieces, probabilities: np.ndarray, letters: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language."""
     out = np.zeros((len(length), probabilities.shape[1]))
+    scaled = probabilities * pieces.scale[:, None]
     for rows, width in _by_length(length):
         forward = np.zeros((width + 1, len(rows), probabilities.shape[1]))
         forward[0] = 1
         for end, start, at, piece in _steps(pieces, letters[rows], width):
-            forward[end, at] += forward[start, at] * probabilities[piece]
-        out[rows] = np.log(forward[length[rows], np.arange(len(rows))])
+            forward[end, at] += forward[start, at] * scaled[piece]
+        out[rows] = np.log(forward[length[rows], np.arange(len(rows))]) - length[rows, None] * np.log(_SCALE)
     return out
 
 
 def _expected(pieces: Pieces, probability: np.ndarray, letters: np.ndarray, length: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Expected number of uses of each piece over all segmentations of the words."""
-    counts = np.zeros(pieces.count)
+    counts, scaled = np.zeros(pieces.count), probability * pieces.scale
     for rows, width in _by_length(length):
         n, own = len(rows), length[rows]
         steps = list(_steps(pieces, letters[rows], width))
         forward, backward = np.zeros((width + 1, n)), np.zeros((width + 1, n))
         forward[0] = 1
         for end, start, at, piece in steps:
-            forward[end, at] += forward[start, at] * probability[piece]
+            forward[end, at] += forward[start, at] * scaled[piece]
         backward[own, np.arange(n)] = times[rows] / forward[own, np.arange(n)]
         for end, start, at, piece in reversed(steps):
-            uses = probability[piece] * backward[end, at]
+            uses = scaled[piece] * backward[end, at]
             counts += np.bincount(piece, forward[start, at] * uses, pieces.count)
             backward[start, at] += uses
     return counts

@@ -25,7 +25,7 @@ def test_toxic_marginals_equal_all_labellings(seed):
 
 
 def test_word_likelihood_equals_all_segmentations():
-    names = [b"a", b"b", b"ab", b"ba", b"aba", b"bbab", b"abababab"]
+    names = [b"a", b"b", b"ab", b"ba", b"aba", b"bbab", b"abababababab"]
     rng = np.random.default_rng(1)
     probabilities = rng.dirichlet(np.ones(len(names)), size=2).T
 
@@ -35,6 +35,6 @@ def test_word_likelihood_equals_all_segmentations():
         return sum(probabilities[i, language] * plain(word[len(p):], language) for i, p in enumerate(names) if word.startswith(p))
 
     words = [bytes(rng.choice([97, 98], size=n).astype(np.uint8)) for n in (*range(1, 15), 17)] + [b"ab" * 8]
-    letters = np.array([list(w.ljust(32, b"a")) for w in words], dtype=np.uint8)
+    letters = np.array([list(w.ljust(36, b"a")) for w in words], dtype=np.uint8)
     got = language_id._log_likelihood(language_id.Pieces(names), probabilities, letters, np.array([len(w) for w in words]))
     assert got == pytest.approx(np.array([[math.log(plain(w, k)) for k in (0, 1)] for w in words]))
