@@ -105,3 +105,14 @@ def test_training_reads_the_newest_saved_version(spark, small_dir, tmp_path):
     store = mj._dataset_store(spark, str(tmp_path))
     ds.ingest(spark, raw.where(F.col("item_id") != min(items)), store, 1, "sales_raw")
     assert {r.item_id for r in mj.features(spark, str(tmp_path)).select("item_id").distinct().collect()} == items - {min(items)}
+
+
+def test_training_ends_when_its_patience_does_and_tasks_hold_equal_parts(spark, panel, caplog):
+    split = fc.time_split(fe.feature_table(panel)).checkpoint()
+    with caplog.at_level("INFO", logger=md.__name__):
+        (_, rounds), _ = trained(split, patience=4, learning_rate=0.3, max_depth=2, max_rounds=60)
+    fitted = max(record.args[0] for record in caplog.records if record.name == md.__name__)
+    assert fitted == min(60, rounds + 4)
+    uneven = spark.range(1000).repartition(3).union(spark.range(10))
+    sizes = md._spread(uneven).groupBy(F.spark_partition_id()).count().agg(F.min("count"), F.max("count"), F.count("*")).first()
+    assert sizes[1] - sizes[0] <= 8 and sizes[2] == spark.sparkContext.defaultParallelism
