@@ -89,3 +89,23 @@ def test_warm_up_drops_first_ninety_rows(spark, n_rows, kept):
     rows = [(1, 1, dt.date(2020, 1, 1) + dt.timedelta(days=i), float(i % 7)) for i in range(n_rows)]
     panel = spark.createDataFrame(rows, "store_id bigint, item_id bigint, date date, sales double")
     assert fe.feature_table(panel).count() == kept
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_statistics_of_recent_rows_are_computed_once(spark):
+    panel = spark.createDataFrame(_panel_rows(), "store_id bigint, item_id bigint, date date, sales double")
+    for features in (fe.rolling_window_features(panel), fe.latest_features(fe.feature_table(panel))):
+        assert _plan(features).count("ArrowEvalPython") == 1 and "percentile(" not in _plan(features)
+    # Jobs that use none of them don't compute them.
+    assert "ArrowEvalPython" not in _plan(fe.feature_table(panel).select("store_id", "date", "sales", "demand_volatility"))
+
+
+def test_equal_sales_have_no_deviation(spark):
+    rows = [(1, 1, dt.date(2020, 1, 1) + dt.timedelta(days=i), 0.1) for i in range(40)]
+    panel = spark.createDataFrame(rows, "store_id bigint, item_id bigint, date date, sales double")
+    stats = fe.rolling_window_features(panel).orderBy("date").collect()
+    assert [r.rolling_std_28 for r in stats] == [None] * 5 + [0.0] * 35
+    assert [r.rolling_min_28 for r in stats] == [r.rolling_median_28 for r in stats] == [None] * 5 + [0.1] * 35
