@@ -1,6 +1,7 @@
 """Cases that once gave wrong answers, on small rows made up for the tests."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.attach import attach_each
 from stockcast.functions.inventory import service_level_z
 from stockcast.functions.numeric import parse_number, utc_day
-from stockcast.operators.clean import clean_sales, copy_groups
+from stockcast.operators.clean import clean_sales, clean_upload, copy_groups
 from stockcast.operators.profile import duplicate_count
 from stockcast.operators.rankings import top_value_series
 from stockcast.operators.signals import abc_classes, sales_anomalies
@@ -96,3 +97,13 @@ def test_top_series_bear_the_class_of_all_series(spark):
     classes = {r.item_id: r.abc_class for r in abc_classes(stats).collect()}
     top = {r.item_id: r.abc_class for r in top_value_series(stats).collect()}
     assert len(top) == 10 and top.items() <= classes.items()
+
+
+def test_cleaning_an_upload_alone_gives_the_rows_of_its_copy_groups_with_one_exchange(spark, odd_dir):
+    raw = spark.read.parquet(os.path.join(odd_dir, "sales_raw.parquet"))
+    moments = raw.withColumn("date", F.to_timestamp(F.lit("2020-01-01 08:00:00")) + F.make_interval(hours=(F.col("store_id") % 3).cast("int")))
+    for upload in (raw, moments):
+        cleaned, want = clean_upload(upload), clean_sales(copy_groups(upload), upload.columns)
+        assert cleaned.dtypes == want.dtypes and want.count() > 0
+        assert cleaned.exceptAll(want).isEmpty() and want.exceptAll(cleaned).isEmpty()
+        assert cleaned._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
