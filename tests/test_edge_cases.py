@@ -1,7 +1,6 @@
 """Cases that once gave wrong answers, on small rows made up for the tests."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,11 +98,17 @@ def test_top_series_bear_the_class_of_all_series(spark):
     assert len(top) == 10 and top.items() <= classes.items()
 
 
-def test_cleaning_an_upload_alone_gives_the_rows_of_its_copy_groups_with_one_exchange(spark, odd_dir):
-    raw = spark.read.parquet(os.path.join(odd_dir, "sales_raw.parquet"))
-    moments = raw.withColumn("date", F.to_timestamp(F.lit("2020-01-01 08:00:00")) + F.make_interval(hours=(F.col("store_id") % 3).cast("int")))
-    for upload in (raw, moments):
+def test_cleaning_an_upload_alone_gives_the_rows_of_its_copy_groups_with_one_exchange(spark):
+    # Made-up lines: copies, other spellings of a number, missing and invalid dates, negative and unreadable sales.
+    lines = [
+        ("2020-01-01", 1, "12"), ("2020-01-01", 1, "12"), ("2020-01-01", 1, " 12.0"), (" 2020-01-01", 1, "12"), ("2020-01-01", 2, "12"),
+        (None, 1, "3"), ("", 1, "3"), ("2020-02-30", 1, "3"), ("2020-01-02", 1, "-1"), ("2020-01-02", 1, "n/a"), ("2020-01-02", 1, None),
+    ]
+    raw = spark.createDataFrame(lines, "date string, store_id long, sales string")
+    eight, nine = dt.datetime(2020, 1, 1, 8), dt.datetime(2020, 1, 1, 9)
+    moments = spark.createDataFrame([(eight, 1, "5"), (eight, 1, "5.0"), (nine, 1, "5")], "date timestamp, store_id long, sales string")
+    for upload, rows in ((raw, 4), (moments, 2)):
         cleaned, want = clean_upload(upload), clean_sales(copy_groups(upload), upload.columns)
-        assert cleaned.dtypes == want.dtypes and want.count() > 0
+        assert cleaned.dtypes == want.dtypes and cleaned.count() == rows
         assert cleaned.exceptAll(want).isEmpty() and want.exceptAll(cleaned).isEmpty()
         assert cleaned._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
