@@ -1,4 +1,4 @@
-"""Training in stretches, evaluation at past dates, forecasts of withheld days and orders from forecasts."""
+"""Training, evaluation at past dates, forecasts of withheld days and orders from forecasts."""
 
 import datetime as dt
 import os
@@ -37,7 +37,7 @@ def test_training_goes_on_from_its_trees_and_keeps_the_best(spark, panel):
     errors = model.evaluateEachIteration(inputs.where("split = 'val'").withColumn("label", F.col("sales")), "absolute")
     assert len(errors) == len(model.trees) == rounds > 4
     assert errors[-1] == min(errors)
-    # Every stretch begins with a tree of weight 1; the others have the learning rate.
+    # The first tree has weight 1, the others the learning rate.
     assert model.treeWeights[0] == 1.0 and set(model.treeWeights) == {1.0, 0.3}
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "m")
     model.write().save(path)
