@@ -109,3 +109,22 @@ def test_equal_sales_have_no_deviation(spark):
     stats = fe.rolling_window_features(panel).orderBy("date").collect()
     assert [r.rolling_std_28 for r in stats] == [None] * 5 + [0.0] * 35
     assert [r.rolling_min_28 for r in stats] == [r.rolling_median_28 for r in stats] == [None] * 5 + [0.1] * 35
+
+
+def test_statistics_carry_over_from_batch_to_batch(spark):
+    panel = spark.createDataFrame(_panel_rows(), "store_id bigint, item_id bigint, date date, sales double")
+    key = ["store_id", "item_id", "date", "sales"]
+    whole = fe.rolling_window_features(panel).toPandas().sort_values(key).reset_index(drop=True)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "9")
+    try:
+        parts = fe.rolling_window_features(panel).toPandas().sort_values(key).reset_index(drop=True)
+    finally:
+        spark.conf.set(size, before)
+    pd.testing.assert_frame_equal(whole, parts)
+
+
+def test_rows_do_not_carry_copies_of_the_rows_before_them(spark):
+    panel = spark.createDataFrame(_panel_rows(), "store_id bigint, item_id bigint, date date, sales double")
+    assert "collect_list" not in _plan(fe.feature_table(panel))
