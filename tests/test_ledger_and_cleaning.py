@@ -108,3 +108,16 @@ def test_approximate_quartiles_stay_within_the_rank_bound(spark, mid_dir):
     iqr = got.q3 - got.q1
     expected = 0 if iqr == 0 else int(np.sum((values < got.q1 - 1.5 * iqr) | (values > got.q3 + 1.5 * iqr)))
     assert got.outliers == expected
+
+
+def test_profile_counts_distinct_keys_after_adding_up_each_series(spark):
+    from stockcast.operators import clean, profile
+
+    rows = [("2020-01-01", 1, 7, "3"), ("2020-01-01", 1, 7, "3"), ("2020-01-02", 1, None, "-1"), ("2020-01-03", 2, 7, "x"), ("bad", None, 8, "0")]
+    raw = spark.createDataFrame(rows, "date string, store_id long, item_id long, sales string")
+    found = profile.profile_from_groups(clean.copy_groups(raw).localCheckpoint(), raw.columns)
+    row = found.first()
+    assert (row.n, row.n_stores, row.n_items, row.duplicate_rows, row.invalid_dates, row.negative_sales) == (5, 2, 2, 1, 1, 1)
+    assert (row._null_1, row._null_2, str(row.date_start), str(row.date_end)) == (1, 1, "2020-01-01", "2020-01-03")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Expand")[-1]
